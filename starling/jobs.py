@@ -19,11 +19,12 @@ from starling.model import REPORT_LABELS, REPORT_NAMES
 from starling.plans import analyses as A
 from starling.plans import checks as C
 from starling.plans import exports as E
+from starling.plans import extracts as X
 from starling.plans import reports as R
 from starling.plans import warehouse as W
 from starling.session import output_root
 from starling.sinks.files import read_written, write_table, write_tables
-from starling.sources.tables import read_kv_snapshot, read_raw_sales, table_path
+from starling.sources.tables import read_extract_files, read_kv_snapshot, read_raw_sales, table_path
 
 _CACHE: dict[tuple, dict] = {}
 
@@ -430,3 +431,68 @@ def export_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------------ extracts
+
+
+def _parsed_extracts(spark, source_dir):
+    def build():
+        files = read_extract_files(spark, source_dir)
+        parsed = X.parse_records(X.extract_records(files))
+        return files, parsed, X.file_validation(files, parsed)
+
+    return _memo(spark, source_dir, "parsed_extracts", build)
+
+
+def _raw_root(spark, source_dir):
+    return _export_root(spark, source_dir, "raw")
+
+
+def extract_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: records, bad records and acceptance; rejected files are quarantined."""
+    _, _, validation = _parsed_extracts(spark, source_dir)
+    root = _raw_root(spark, source_dir)
+    write_table(X.rejected_files(validation), root, "quarantine")
+    return validation
+
+
+def _load_accepted(spark, source_dir, name: str) -> DataFrame:
+    _, parsed, validation = _parsed_extracts(spark, source_dir)
+    root = _raw_root(spark, source_dir)
+    write_table(X.rejected_files(validation), root, f"{name}_quarantine")
+    write_table(X.accepted_rows(parsed, validation, with_loaded_at=True), root, name)
+    return read_written(spark, root, name)
+
+
+def raw_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse every extract file, quarantine rejected files and replace the raw sales table."""
+    loaded = _memo(spark, source_dir, "raw_extract_load", lambda: _load_accepted(spark, source_dir, "pet_sales_raw"))
+    return loaded.drop("loaded_at")
+
+
+def raw_extract_strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All-or-nothing load: any bad record fails the job before the raw table is touched."""
+    _, parsed, validation = _parsed_extracts(spark, source_dir)
+    bad = X.first_bad_file(validation)
+    if bad is not None:
+        raise X.BadExtractError(*bad)
+    root = _raw_root(spark, source_dir)
+    write_table(X.accepted_rows(parsed, validation, with_loaded_at=True), root, "pet_sales_raw_strict")
+    return read_written(spark, root, "pet_sales_raw_strict").drop("loaded_at")
+
+
+def extract_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the extracts, then build, check and write the star schema from the accepted rows."""
+    raw = _memo(spark, source_dir, "raw_extract_load", lambda: _load_accepted(spark, source_dir, "pet_sales_raw"))
+    w = W.build_warehouse(raw)
+    tables = w.tables()
+    C.assert_primary_keys(tables)
+    root = _export_root(spark, source_dir, "extract_warehouse")
+    write_tables(tables, root)
+    return C.key_ranges({name: read_written(spark, root, name) for name in tables})
+
+
+def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per loaded file: rows, in-file repeats, rows re-sent from earlier files, rows without a date."""
+    return X.file_profile(read_raw_sales(spark, source_dir))
