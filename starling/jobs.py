@@ -20,6 +20,7 @@ from starling.plans import analyses as A
 from starling.plans import checks as C
 from starling.plans import exports as E
 from starling.plans import extracts as X
+from starling.plans import incremental as I
 from starling.plans import reports as R
 from starling.plans import warehouse as W
 from starling.session import output_root
@@ -496,3 +497,55 @@ def extract_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loaded file: rows, in-file repeats, rows re-sent from earlier files, rows without a date."""
     return X.file_profile(read_raw_sales(spark, source_dir))
+
+
+# -------------------------------------------------------------- incremental
+
+
+def _read_or(spark: SparkSession, path: str, fallback):
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # a missing table means nothing was loaded there yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return fallback()
+        raise
+
+
+def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Merge the pending files of ``raw`` into the warehouse under ``root``; return all facts.
+
+    New members and facts are appended; the loaded-file registry is written
+    last, and files already holding facts count as loaded, so a rerun after a
+    failure anywhere skips exactly the files that were committed.
+    """
+    empty = I.empty_warehouse(spark)
+    existing = W.Warehouse(
+        **{name: _read_or(spark, f"{root}/{name}", lambda df=df: df) for name, df in empty.tables().items()}
+    )
+    registry = _read_or(spark, f"{root}/loaded_files", lambda: spark.createDataFrame([], I.LOADED_FILES_DDL))
+    facts_seen = existing.fact_sales.select("src_file") if "src_file" in existing.fact_sales.columns else None
+    loaded = registry.select("src_file")
+    if facts_seen is not None:
+        loaded = loaded.unionByName(facts_seen).distinct()
+    if "src_file" in existing.fact_sales.columns:
+        existing.fact_sales = existing.fact_sales.drop("src_file")
+    result = I.load_batches(raw, existing, loaded)
+    staged = {name: df.checkpoint() for name, df in result.new_members.items()}
+    facts = result.new_facts.checkpoint()
+    batches = result.loaded_batches.checkpoint()
+    for name, df in staged.items():
+        write_table(df, root, name, mode="append")
+    write_table(facts, root, "fact_sales", mode="append")
+    write_table(batches.select(*[c.split()[0] for c in I.LOADED_FILES_DDL.split(", ")]), root, "loaded_files", mode="append")
+    write_table(result.failed_batches, root, "failed_batches", mode="overwrite")
+    return spark.read.parquet(f"{root}/fact_sales")
+
+
+def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw sales file by file into the incremental warehouse; the final facts with src_file."""
+
+    def build():
+        root = _export_root(spark, source_dir, "incremental")
+        return incremental_load(spark, read_raw_sales(spark, source_dir), root)
+
+    return _memo(spark, source_dir, "incremental", build)

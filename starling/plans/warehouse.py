@@ -118,7 +118,9 @@ def build_dimensions(trimmed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def resolve_keys(trimmed: DataFrame, dims: dict[str, DataFrame], how: str = "left") -> DataFrame:
+def resolve_keys(
+    trimmed: DataFrame, dims: dict[str, DataFrame], how: str = "left", carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Each raw row with its five member keys, measures and raw id.
 
     Supplier is resolved before product, since the product tuple holds the
@@ -129,7 +131,7 @@ def resolve_keys(trimmed: DataFrame, dims: dict[str, DataFrame], how: str = "lef
         - {SUPPLIER.key}
         | {"id", "sale_date", "sale_quantity", "sale_total_price"}
     )
-    rows = trimmed.select(*[c for c in RAW_NAMES if c in needed])
+    rows = trimmed.select(*[c for c in RAW_NAMES if c in needed], *carry)
     rows = attach_key(rows, dims[SUPPLIER.table], SUPPLIER.key, SUPPLIER.pairs, how)
     rows = attach_key(rows, dims[PRODUCT.table], PRODUCT.key, PRODUCT.pairs, how)
     rows = attach_key(rows, dims[CUSTOMER.table], CUSTOMER.key, CUSTOMER.pairs, how)
@@ -142,6 +144,7 @@ def resolve_keys(trimmed: DataFrame, dims: dict[str, DataFrame], how: str = "lef
         "sale_quantity",
         "sale_total_price",
         F.col(SUPPLIER.key),
+        *carry,
     )
 
 
