@@ -23,7 +23,7 @@ from starling.plans import extracts as X
 from starling.plans import incremental as I
 from starling.plans import reports as R
 from starling.plans import warehouse as W
-from starling.session import output_root
+from starling.session import output_root, stage
 from starling.sinks.files import read_written, write_table, write_tables
 from starling.sources.tables import read_extract_files, read_kv_snapshot, read_raw_sales, table_path
 
@@ -70,7 +70,7 @@ def _warehouse(spark: SparkSession, source_dir: str) -> W.Warehouse:
 
 
 def _mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _memo(spark, source_dir, "mart", lambda: W.sales_mart(_warehouse(spark, source_dir)).checkpoint())
+    return _memo(spark, source_dir, "mart", lambda: stage(W.sales_mart(_warehouse(spark, source_dir)), "mart"))
 
 
 def trimmed_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,8 +156,8 @@ def _reports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     def build():
         mart = _mart(spark, source_dir)
         dim_cust = _warehouse(spark, source_dir).dim_customer
-        products = _product_report(spark, source_dir)
-        return {
+        products = stage(_product_report(spark, source_dir), "product_sales_report")
+        reports = {
             "product_sales_report": products,
             "customer_sales_report": R.customer_sales_report(mart, dim_cust),
             "time_sales_report": R.time_sales_report(mart),
@@ -165,6 +165,7 @@ def _reports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
             "supplier_sales_report": R.supplier_sales_report(mart),
             "product_quality_report": R.product_quality_report(products),
         }
+        return {name: stage(df, name) if name != "product_sales_report" else df for name, df in reports.items()}
 
     return _memo(spark, source_dir, "reports", build)
 
@@ -271,7 +272,7 @@ def _filled(spark, source_dir):
 
 
 def _records(spark, source_dir):
-    return _memo(spark, source_dir, "records", lambda: E.all_records(_filled(spark, source_dir)).checkpoint())
+    return _memo(spark, source_dir, "records", lambda: stage(E.all_records(_filled(spark, source_dir)), "records"))
 
 
 def _export_root(spark, source_dir, target):
@@ -530,9 +531,9 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     if "src_file" in existing.fact_sales.columns:
         existing.fact_sales = existing.fact_sales.drop("src_file")
     result = I.load_batches(raw, existing, loaded)
-    staged = {name: df.checkpoint() for name, df in result.new_members.items()}
-    facts = result.new_facts.checkpoint()
-    batches = result.loaded_batches.checkpoint()
+    staged = {name: stage(df, name) for name, df in result.new_members.items()}
+    facts = stage(result.new_facts, "facts")
+    batches = stage(result.loaded_batches, "batches")
     for name, df in staged.items():
         write_table(df, root, name, mode="append")
     write_table(facts, root, "fact_sales", mode="append")

@@ -5,11 +5,11 @@ Spark moves every row into one task. These operators give the same numbers
 with the work spread over range partitions:
 
 1. ``repartitionByRange`` on the order, then sort inside each partition;
-2. checkpoint the result into the session's reliable checkpoint folder, so
-   the sampled range bounds are fixed once and every later read sees the
-   same partitions (a task retry cannot move a row);
-3. number rows inside each partition from ``monotonically_increasing_id``,
-   whose low 33 bits are the row's index in its partition;
+2. record each row's partition id and its index inside the partition (the
+   low 33 bits of ``monotonically_increasing_id``) and stage the rows once as
+   Parquet in the session's checkpoint folder, so the sampled range bounds
+   are used exactly once and every later read sees the same numbers;
+3. count the rows of each partition from the staged table;
 4. add the count of all rows in earlier partitions, from a table with one row
    per partition (bounded by the partition count, so it is broadcast).
 
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.session import ensure_checkpoint_dir
+from starling.session import stage
 
 _ROW_BITS = 33
 
@@ -59,23 +59,48 @@ def ascending(columns: Sequence[str]) -> list[SortKey]:
     return [asc(c) for c in columns]
 
 
-def number_rows(df: DataFrame, order: Sequence[SortKey], name: str, offset: Column | int = 0) -> DataFrame:
+SINGLE_TASK_ROWS_CONF = "spark.starling.numbering.singleTaskRows"
+DEFAULT_SINGLE_TASK_ROWS = 1_000_000
+
+
+def single_task_limit(df: DataFrame) -> int:
+    """Rows up to which one task numbers or ranks a whole input (``spark.starling.numbering.singleTaskRows``)."""
+    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
+
+
+def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` has at most ``limit`` rows, checked by counting at most ``limit + 1`` of them."""
+    limit = single_task_limit(df) if limit is None else limit
+    return limit > 0 and df.limit(limit + 1).count() <= limit
+
+
+def number_rows(
+    df: DataFrame, order: Sequence[SortKey], name: str, offset: Column | int = 0, single_task_rows: int | None = None
+) -> DataFrame:
     """Add ``name`` = offset + the row's 1-based position in ``order``.
 
     ``order`` must be a total order over ``df``'s rows. ``offset`` may be a
-    literal or a column of ``df`` (for appending after existing keys).
+    literal or a column expression (for appending after existing keys).
+    An input whose checked size fits one task (``single_task_rows``, by
+    default the session setting) is numbered by a plain window, which is
+    deterministic on a total order; anything larger takes the distributed path.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     sort_exprs = [k.expr() for k in order]
-    ranged = df.repartitionByRange(*sort_exprs).sortWithinPartitions(*sort_exprs).checkpoint(eager=True)
-    local = ranged.withColumn("_nr_part", F.spark_partition_id()).withColumn(
-        "_nr_pos", F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    base = offset if isinstance(offset, Column) else F.lit(offset)
+    if fits_one_task(df, single_task_rows):
+        position = F.row_number().over(Window.orderBy(*sort_exprs))
+        return df.select(*df.columns, (base + position).cast("bigint").alias(name))
+    ranged = df.repartitionByRange(*sort_exprs).sortWithinPartitions(*sort_exprs)
+    located = ranged.select(
+        *df.columns,
+        F.spark_partition_id().alias("_nr_part"),
+        F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1).alias("_nr_pos"),
     )
-    counts = local.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_n"))
+    staged = stage(located, "numbered")
+    counts = staged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_n"))
     before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_nr_part", F.coalesce(F.sum("_nr_n").over(before), F.lit(0)).alias("_nr_before"))
-    base = offset if isinstance(offset, Column) else F.lit(offset)
-    numbered = local.join(F.broadcast(offsets), "_nr_part").withColumn(
+    numbered = staged.join(F.broadcast(offsets), "_nr_part").withColumn(
         name, (base + F.col("_nr_before") + F.col("_nr_pos") + F.lit(1)).cast("bigint")
     )
     return numbered.select(*df.columns, name)
@@ -88,17 +113,20 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: Sequenc
     return cond
 
 
-def dense_rank_by(df: DataFrame, order: Sequence[SortKey], name: str) -> DataFrame:
+def dense_rank_by(df: DataFrame, order: Sequence[SortKey], name: str, single_task_rows: int | None = None) -> DataFrame:
     """Add ``name`` = dense rank of each row in ``order`` (ties share a rank).
 
-    The distinct order values are numbered (a total order, so range
+    An input whose checked size fits one task is ranked by a plain window.
+    Otherwise the distinct order values are numbered (a total order, so range
     partitions stay balanced even when one value is held by a third of the
     rows) and joined back with null-safe equality; AQE splits a hot value's
     join partition.
     """
+    if fits_one_task(df, single_task_rows):
+        return dense_rank_within(df, order, name)
     columns = [k.column for k in order]
     values = df.select(*columns).distinct()
-    ranked = number_rows(values, order, name)
+    ranked = number_rows(values, order, name, single_task_rows=0)
     renamed = ranked.select(*[F.col(c).alias(f"_dr_{c}") for c in columns], name)
     cond = F.lit(True)
     for c in columns:

@@ -33,6 +33,7 @@ from starling.model import (
 from starling.operators.copies import count_copies, expand_copies
 from starling.operators.lookup import attach_key
 from starling.operators.ordering import asc, ascending, number_rows
+from starling.session import stage
 
 FACT_KEYS = ("customer_key", "seller_key", "store_key", "product_key", "date_key")
 
@@ -80,9 +81,9 @@ def dimension_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def build_dimension(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Distinct tuples with a gap-free key in tuple order, nulls last."""
+    """Distinct tuples with a gap-free key in tuple order, nulls last, materialized once."""
     members = dimension_members(rows, spec)
-    return number_rows(members, ascending(spec.targets), spec.key).select(spec.key, *spec.targets)
+    return stage(number_rows(members, ascending(spec.targets), spec.key).select(spec.key, *spec.targets), spec.table)
 
 
 def with_supplier_key(rows: DataFrame, dim_supplier: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def date_members(trimmed: DataFrame) -> DataFrame:
 def build_date_dimension(trimmed: DataFrame) -> DataFrame:
     """Observed non-null sale dates, keyed in date order, with calendar parts."""
     numbered = number_rows(date_members(trimmed), [asc("sale_date")], DATE_KEY)
-    return numbered.select(DATE_KEY, "sale_date", *calendar_parts("sale_date"))
+    return stage(numbered.select(DATE_KEY, "sale_date", *calendar_parts("sale_date")), DATE_TABLE)
 
 
 def build_dimensions(trimmed: DataFrame) -> dict[str, DataFrame]:
@@ -157,7 +158,7 @@ def unresolved_counts(keyed: DataFrame) -> DataFrame:
     )
 
 
-def number_facts(keyed: DataFrame, offset=0, order_prefix: tuple[str, ...] = ()) -> DataFrame:
+def number_facts(keyed: DataFrame, offset=0, order_prefix: tuple[str, ...] = (), single_task_rows: int | None = None) -> DataFrame:
     """Number fact rows 1..N in fact order (plus ``offset``).
 
     Rows equal in all eight order columns are interchangeable, so they are
@@ -168,17 +169,18 @@ def number_facts(keyed: DataFrame, offset=0, order_prefix: tuple[str, ...] = ())
     order_columns = order_prefix + FACT_ORDER
     tuples = count_copies(keyed.select(*order_columns), order_columns)
     expanded = expand_copies(tuples)
-    numbered = number_rows(expanded, ascending(order_columns) + [asc("copy")], FACT_KEY, offset)
+    numbered = number_rows(expanded, ascending(order_columns) + [asc("copy")], FACT_KEY, offset, single_task_rows)
     return numbered.select(*FACT_COLUMNS, *order_prefix)
 
 
 def build_fact(trimmed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """The fact table; raises :class:`UnresolvedKeysError` if any row lacks a key.
 
-    The check reads the numbered, checkpointed fact, so the lookups run once.
+    The check reads the numbered fact after it is materialized, so the
+    lookups run once.
     """
     keyed = resolve_keys(trimmed, dims)
-    fact = number_facts(keyed)
+    fact = stage(number_facts(keyed), FACT_TABLE)
     unresolved = fact.where(any_null(FACT_KEYS)).count()
     if unresolved:
         raise UnresolvedKeysError(unresolved)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +49,16 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(source_dir)) or "source"
     return f"{base.rstrip('/')}/starling/{name}-{tag}"
+
+
+def stage(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
+
+    This cuts the lineage in a single job (a reliable checkpoint computes its
+    plan twice) and every later read sees exactly the same rows, even after
+    an executor is lost.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/starling-stage/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,27 +20,30 @@ def _data(spark, n, seed):
     return spark.createDataFrame(rows, "x int, s string, v long, uid long").repartition(5)
 
 
-def test_number_rows_matches_global_row_number(spark):
+@pytest.mark.parametrize("single_task_rows", [0, None])
+def test_number_rows_matches_global_row_number(spark, single_task_rows):
     df = _data(spark, 3000, 1)
     order = [asc("x"), desc("s"), asc("uid")]
-    got = {r.uid: r.k for r in number_rows(df, order, "k").collect()}
+    got = {r.uid: r.k for r in number_rows(df, order, "k", single_task_rows=single_task_rows).collect()}
     w = Window.orderBy(*[k.expr() for k in order])
     want = {r.uid: r.k for r in df.withColumn("k", F.row_number().over(w)).collect()}
     assert got == want
     assert sorted(got.values()) == list(range(1, 3001))
 
 
-def test_number_rows_offset_and_empty(spark):
+@pytest.mark.parametrize("single_task_rows", [0, None])
+def test_number_rows_offset_and_empty(spark, single_task_rows):
     df = _data(spark, 50, 2)
-    got = sorted(r.k for r in number_rows(df, [asc("uid")], "k", 100).collect())
+    got = sorted(r.k for r in number_rows(df, [asc("uid")], "k", 100, single_task_rows).collect())
     assert got == list(range(101, 151))
-    assert number_rows(df.where("false"), [asc("uid")], "k").count() == 0
+    assert number_rows(df.where("false"), [asc("uid")], "k", single_task_rows=single_task_rows).count() == 0
 
 
-def test_dense_rank_matches_global_dense_rank(spark):
+@pytest.mark.parametrize("single_task_rows", [0, None])
+def test_dense_rank_matches_global_dense_rank(spark, single_task_rows):
     df = _data(spark, 2000, 3)
     for order in ([asc("x"), desc("s")], [desc("x", nulls_first=False), asc("s", nulls_first=True)], [desc("v")]):
-        got = {r.uid: r.rk for r in dense_rank_by(df, order, "rk").collect()}
+        got = {r.uid: r.rk for r in dense_rank_by(df, order, "rk", single_task_rows).collect()}
         w = Window.orderBy(*[k.expr() for k in order])
         want = {r.uid: r.rk for r in df.withColumn("rk", F.dense_rank().over(w)).collect()}
         assert got == want
@@ -48,7 +53,7 @@ def test_hot_value_is_ranked_exactly(spark):
     hot = spark.range(0, 5000).select(F.lit(7).alias("x"), F.col("id").alias("uid"))
     cold = spark.range(0, 50).select((F.col("id") % 9).cast("int").alias("x"), (F.col("id") + 10**6).alias("uid"))
     df = hot.unionByName(cold)
-    got = dense_rank_by(df, [asc("x")], "rk")
+    got = dense_rank_by(df, [asc("x")], "rk", single_task_rows=0)
     w = Window.orderBy(F.col("x").asc_nulls_last())
     want = df.withColumn("rk", F.dense_rank().over(w))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -67,3 +72,10 @@ def test_top_rows_positions(spark):
     want = sorted(df.collect(), key=lambda r: (-r.v, r.uid))[:10]
     assert [r.uid for r in top] == [r.uid for r in want]
     assert [r.position for r in top] == list(range(1, 11))
+
+
+def test_distributed_path_on_many_partitions(spark):
+    df = spark.range(0, 20000, numPartitions=16).select(F.col("id"))
+    numbered = number_rows(df, [asc("id")], "k", single_task_rows=0)
+    assert numbered.count() == 20000
+    assert numbered.where(F.col("k") != F.col("id") + 1).count() == 0
