@@ -3,6 +3,7 @@
 import pytest
 
 from starling import jobs
+from starling.plans import exports_sql as ES
 from starling.plans import extracts_sql as XS
 from starling.plans import reports_sql as RS
 from starling.plans import warehouse_sql as WS
@@ -44,6 +45,8 @@ CASES = {
     "report_revenue_reconciliation": (jobs.report_revenue_reconciliation, RS.REPORT_REVENUE_RECONCILIATION_SQL),
     "conflicting_business_ids": (jobs.conflicting_business_ids, RS.CONFLICTING_BUSINESS_IDS_SQL),
     "extract_file_profile": (jobs.extract_file_profile, XS.EXTRACT_FILE_PROFILE_SQL),
+    "columnar_report_export": (jobs.columnar_report_export, ES.COLUMNAR_REPORT_EXPORT_SQL),
+    "export_row_audit": (jobs.export_row_audit, ES.EXPORT_ROW_AUDIT_SQL),
 }
 
 
