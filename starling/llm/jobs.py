@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starling.llm import decontamination as D
+from starling.llm import token_files as T
 from starling.sources.tables import read_table
 
 
@@ -12,3 +15,18 @@ def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
     documents, benchmark = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
     return D.passage_report(D.find_benchmark_passages(documents, benchmark))
+
+
+def token_files(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write every document's token ids to binary files and return the digests of what the files hold.
+
+    ``tokenizer_file`` defaults to the lower-casing word tokenizer in the folder ``TOKENIZER_DIR`` names.
+    """
+    return write_and_read_tokens(read_table(spark, source_dir, "documents"), tokenizer_file)
+
+
+def write_and_read_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        files = T.write_token_files(documents, f.read(), by_word=True)
+    return T.read_token_digests(files)
