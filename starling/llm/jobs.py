@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import token_files as T
 from starling.sources.tables import read_table
@@ -30,3 +31,9 @@ def write_and_read_tokens(documents: DataFrame, tokenizer_file: str | None = Non
     with open(path, encoding="utf-8") as f:
         files = T.write_token_files(documents, f.read(), by_word=True)
     return T.read_token_digests(files)
+
+
+def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive every page as a WARC record, then read all records back."""
+    index = W.write_archives(read_table(spark, source_dir, "pages"))
+    return W.read_records(index).drop("payload")

@@ -34,7 +34,7 @@ def create(folder: str, suffix: str) -> tuple[str, object]:
     store, path = locate(folder)
     store.create_dir(path, recursive=True)
     name = uuid.uuid4().hex + suffix
-    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}")
+    return f"{folder}/{name}", store.open_output_stream(f"{path}/{name}", compression=None)
 
 
 def open_file(address: str):
