@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling.llm import archives as W
 from starling.llm import decontamination as D
+from starling.llm import licenses as L
 from starling.llm import token_files as T
 from starling.sources.tables import read_table
 
@@ -37,3 +38,8 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every page as a WARC record, then read all records back."""
     index = W.write_archives(read_table(spark, source_dir, "pages"))
     return W.read_records(index).drop("payload")
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return L.scan_licenses(read_table(spark, source_dir, "documents"))
