@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,66 +32,90 @@ from starling.session import stage
 MARK = b"TOKPLANE"
 BLOCK_IDS = 1 << 17
 INDEX = np.dtype([("ids", "<u8"), ("at", "<u8"), ("planes", "<u8", 4)])
-# Words remembered with their ids in one worker; beyond this it starts afresh.
+# Words remembered with their ids in one worker. Later words are encoded anew in each block.
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
+# Words given to the tokenizer at once.
+BATCH_WORDS = 10_000
 
 
 class Encoder:
     """Encodes texts, optionally word by word with remembered words.
 
     ``by_word`` gives the same ids far sooner, but only for tokenizers that
-    drop white space and never join what stands on both sides of a space or
-    line break.
+    drop white space, ignore the case of A-Z, always part letters from the
+    punctuation after them, and never join what stands on both sides of a
+    space or line break.
     """
 
     def __init__(self, model: str, end_id: int, by_word: bool):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id, self.by_word = Tokenizer.from_str(model), end_id, by_word
-        self._forget()
-
-    def _forget(self) -> None:
         # A piece never holds a space, so a single space can stand for the end of a document.
-        self.place, self.size = {" ": 0}, 1
-        self.pool = np.full(1, self.end_id, np.uint32)
+        self.place = {" ": 0}
+        self.pool = np.full(1, end_id, np.uint32)
         self.at, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
-        self.long: list[str] = []
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text with its end id."""
         if not self.by_word:
-            found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             parts = [np.array([*x.ids, self.end_id], np.uint32) for x in found]
             return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
-        if len(self.at) > CACHED_WORDS or len(self.pool) > 16 * CACHED_WORDS:
-            self._forget()
         pieces: list[str] = []
         last = []
         for text in texts:
+            text = text.lower() if text.isascii() else text
             pieces += text.replace("\n", " ").split(" ")
             pieces.append(" ")
             last.append(len(pieces))
-        self._learn(sorted(set(pieces).difference(self.place)))
+        known = len(self.at), len(self.pool)
+        new = self._learn(set(pieces).difference(self.place))
         index = np.fromiter(map(self.place.__getitem__, pieces), np.int64, len(pieces))
         count = self.count[index]
         ends = np.cumsum(count)
         ids = self.pool[np.repeat(self.at[index] - ends + count, count) + np.arange(ends[-1])]
-        for piece in self.long:
-            del self.place[piece]
+        if len(self.at) > CACHED_WORDS or any(len(p) > CACHED_LENGTH for p in new):
+            for piece in new:
+                del self.place[piece]
+            self.at, self.count, self.pool = self.at[: known[0]], self.count[: known[0]], self.pool[: known[1]]
         return ids, np.diff(ends[np.array(last) - 1], prepend=0)
 
-    def _learn(self, pieces: list[str]) -> None:
-        self.long = [p for p in pieces if len(p) > CACHED_LENGTH]
-        if not pieces:
-            return
-        found = [x.ids for x in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-        count = np.array([len(x) for x in found], np.int64)
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
+    def _learn(self, pieces: set[str]) -> list[str]:
+        """Remember the ids of new pieces; return all strings that were added."""
+        marked = {p: p[:-1] for p in pieces if p[-1:] in (".", ",") and p[:-1].isalpha()}
+        plain = pieces.difference(marked).union(marked.values(), (".", ",")).difference(self.place)
+        added = self._add(sorted(plain))
+        if marked:
+            # Letters and the mark after them are encoded apart, so their ids only need joining.
+            first = np.fromiter((self.place[p] for p in marked.values()), np.int64, len(marked))
+            mark = np.fromiter((self.place[p[-1]] for p in marked), np.int64, len(marked))
+            parts = np.stack([first, mark], axis=1).ravel()
+            count = self.count[parts]
+            ids = self.pool[np.repeat(self.at[parts] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            added += self._keep(list(marked), ids, count.reshape(-1, 2).sum(axis=1))
+        return added
+
+    def _add(self, pieces: list[str]) -> list[str]:
+        for start in range(0, len(pieces), BATCH_WORDS):
+            part = pieces[start : start + BATCH_WORDS]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            self._keep(part, np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
+        return pieces
+
+    def _keep(self, pieces: list[str], ids: np.ndarray, count: np.ndarray) -> list[str]:
         self.place.update(zip(pieces, range(len(self.at), len(self.at) + len(pieces)), strict=True))
         self.at = np.concatenate([self.at, len(self.pool) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
         self.pool = np.concatenate([self.pool, ids])
+        return pieces
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(model: str, end_id: int, by_word: bool) -> Encoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return Encoder(model, end_id, by_word)
 
 
 class TokenFileWriter:
@@ -195,7 +221,7 @@ def write_token_files(
     folder, shared = new_folder(spark, "tokens"), spark.sparkContext.broadcast(model)
 
     def write(batches):
-        encoder = Encoder(shared.value, end_id, by_word)
+        encoder = worker_encoder(shared.value, end_id, by_word)
         writer, tables = None, []
         for batch in batches:
             texts = batch.column("text")
