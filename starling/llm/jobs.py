@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import licenses as L
+from starling.llm import mixing as M
 from starling.llm import token_files as T
 from starling.sources.tables import read_table
 
@@ -43,3 +44,8 @@ def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return L.scan_licenses(read_table(spark, source_dir, "documents"))
+
+
+def balanced_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents mixed so that every source has the same expected share; as many rows as before on average."""
+    return M.mix_sources(read_table(spark, source_dir, "documents"), copy_column="copy")
