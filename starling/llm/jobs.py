@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import licenses as L
 from starling.llm import mixing as M
+from starling.llm import quality as Q
 from starling.llm import token_files as T
 from starling.sources.tables import read_table
 
@@ -49,3 +51,12 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def balanced_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents mixed so that every source has the same expected share; as many rows as before on average."""
     return M.mix_sources(read_table(spark, source_dir, "documents"), copy_column="copy")
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality score of every document from a classifier fitted on the labels that are not held out."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    model = Q.fit_quality_model(documents, read_table(spark, source_dir, "labels"))
+    scored = Q.score_quality(documents, model)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", Q.held_out("doc_id").alias("held_out"), "score", predicted)
