@@ -11,6 +11,7 @@ from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import licenses as L
 from starling.llm import mixing as M
+from starling.llm import neighbours as N
 from starling.llm import quality as Q
 from starling.llm import token_files as T
 from starling.sources.tables import read_table
@@ -60,3 +61,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = Q.score_quality(documents, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", Q.held_out("doc_id").alias("held_out"), "score", predicted)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, by exact search."""
+    return N.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
