@@ -1,0 +1,31 @@
+"""Connected components of links between integer ids."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starling.session import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, component`` for every id in the columns ``a`` and ``b`` of ``links``; a component is named by its smallest id.
+
+    Each round, a node takes the smallest name among its neighbours, and then
+    the name that its new namesake has, so names travel twice as far each time.
+    Rounds go on until no name changes. Every round is written out, and only
+    the number of changes reaches the driver.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stage(both.where("a <> b").distinct(), "links")
+    names = stage(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")), "names")
+    while True:
+        known = names.select(F.col("node").alias("b"), F.col("component").alias("_near"))
+        nearest = both.join(known, "b").groupBy(F.col("a").alias("node")).agg(F.min("_near").alias("_near"))
+        closer = names.select("node", "component").join(nearest, "node")
+        closer = closer.select("node", F.col("component").alias("_old"), F.least("component", "_near").alias("_new"))
+        jump = names.select(F.col("node").alias("_new"), F.col("component").alias("_jump"))
+        moved = closer.join(jump, "_new").select("node", F.least("_new", "_jump").alias("component"), "_old")
+        names = stage(moved, "names")
+        if names.where("component <> _old").isEmpty():
+            return names.select("node", "component")

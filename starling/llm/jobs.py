@@ -11,6 +11,7 @@ from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import licenses as L
 from starling.llm import mixing as M
+from starling.llm import near_duplicates as U
 from starling.llm import neighbours as N
 from starling.llm import quality as Q
 from starling.llm import token_files as T
@@ -66,3 +67,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, by exact search."""
     return N.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return U.near_duplicate_classes(read_table(spark, source_dir, "documents"))
