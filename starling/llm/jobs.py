@@ -14,6 +14,7 @@ from starling.llm import mixing as M
 from starling.llm import near_duplicates as U
 from starling.llm import neighbours as N
 from starling.llm import quality as Q
+from starling.llm import repeats as R
 from starling.llm import token_files as T
 from starling.sources.tables import read_table
 
@@ -72,3 +73,8 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return U.near_duplicate_classes(read_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
+    return R.repeat_report(R.find_repeats(read_table(spark, source_dir, "documents")))
