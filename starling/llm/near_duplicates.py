@@ -31,6 +31,8 @@ BANDS, BAND_REGISTERS = 32, 6
 REGISTERS = BANDS * BAND_REGISTERS
 # Documents compared with each other in one task.
 BLOCK_DOCUMENTS = 512
+# Ids sent to every task at most, about 50 MB.
+BROADCAST_IDS = 2_000_000
 
 _TEXT_BITS = np.uint64(44)
 _SHINGLE = (np.uint64(1) << _TEXT_BITS) - np.uint64(1)
@@ -180,7 +182,11 @@ def near_duplicate_classes(
 
     keys = alone.select("id", F.explode("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last")
-    candidates = connected_components(keys.join(shared, "key").where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct())
+    # A document has one lead per band at most. It is linked to the smallest, and that one to the others: documents of
+    # one group name the same leads, so these links are few.
+    leads = keys.join(shared, "key").groupBy("id").agg(F.collect_set("lead").alias("leads"), F.array_min(F.collect_set("lead")).alias("b"))
+    linked = leads.select(F.explode(F.concat("leads", F.array("id"))).alias("a"), "b").where("a <> b").distinct()
+    candidates = connected_components(linked)
     links = _verified(rows, candidates, similarity, block_documents)
     # A row whose id also has another text connects the classes of both.
     repeated = known.where("first <> id").select(F.col("id").alias("a"), F.col("first").alias("b"))
@@ -207,7 +213,8 @@ def _verified(rows: DataFrame, candidates: DataFrame, similarity: float, block_d
     placed = candidates.join(sizes, "component").withColumn("blocks", F.ceil(F.col("n") / block_documents))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     # Small groups share a task; block i of a large one meets every other block once.
-    bins = max(1, -(-candidates.count() // block_documents))
+    count = candidates.count()
+    bins = max(1, -(-count // block_documents))
     meets = F.explode(F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1), lambda j: F.struct(F.least(block, j).alias("i"), F.greatest(block, j).alias("j"))))
     placed = placed.select("node", "component", "blocks", block.alias("block"), meets.alias("pair"))
     own = F.when(F.col("blocks") > 1, F.col("component")).otherwise(F.pmod(F.xxhash64("component"), F.lit(bins)))
@@ -219,5 +226,8 @@ def _verified(rows: DataFrame, candidates: DataFrame, similarity: float, block_d
         found = compare(table["text"].combine_chunks(), table["side"].to_numpy(), table["component"].to_numpy(), similarity)
         return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array([ids[j] for _, j in found], pa.int64())})
 
+    if count <= BROADCAST_IDS:
+        # Texts that are no candidates then stay where they are; beyond the limit, all texts are shuffled to the join.
+        rows = rows.join(F.broadcast(candidates.select(F.col("node").alias("id"))), "id", "left_semi")
     texts = rows.join(placed, rows["id"] == placed["node"]).select("node", "component", "large", "bin", "i", "j", "side", "text")
     return stage(texts.groupBy("large", "bin", "i", "j").applyInArrow(link, "a bigint, b bigint"), "verified")
