@@ -13,6 +13,7 @@ from starling.llm import licenses as L
 from starling.llm import mixing as M
 from starling.llm import near_duplicates as U
 from starling.llm import neighbours as N
+from starling.llm import privacy as P
 from starling.llm import quality as Q
 from starling.llm import repeats as R
 from starling.llm import token_files as T
@@ -78,3 +79,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
     return R.repeat_report(R.find_repeats(read_table(spark, source_dir, "documents")))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that give it away."""
+    return P.privacy_report(P.find_personal_data(read_table(spark, source_dir, "documents")))
