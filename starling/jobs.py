@@ -10,12 +10,12 @@ session and input folder and reused.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.model import REPORT_LABELS, REPORT_NAMES
+from starling.model import REPORT_NAMES
 from starling.plans import analyses as A
 from starling.plans import checks as C
 from starling.plans import exports as E
@@ -23,27 +23,19 @@ from starling.plans import extracts as X
 from starling.plans import incremental as I
 from starling.plans import reports as R
 from starling.plans import warehouse as W
-from starling.session import output_root, stage
-from starling.sinks.files import read_written, write_table, write_tables
+from starling.session import at_once, located, modified, output_root, stage
+from starling.sinks.files import read_written, write_table
+from starling.sinks.versions import commit, latest, new_run, publish, replace
 from starling.sources.tables import read_extract_files, read_kv_snapshot, read_raw_sales, table_path
 
 _CACHE: dict[tuple, dict] = {}
 
 
-def _stamp(source_dir: str) -> tuple:
-    stamps = []
-    for name in ("pet_sales_raw", "sale_extract_files", "kv_snapshot"):
-        try:
-            st = os.stat(table_path(source_dir, name))
-            stamps.append((name, st.st_mtime_ns, st.st_size))
-        except OSError:
-            stamps.append((name, None, None))
-    return tuple(stamps)
-
-
 def _memo(spark: SparkSession, source_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), _stamp(source_dir))
-    state = _CACHE.setdefault(key, {})
+    """What ``build`` made from unchanged inputs in this session; only for tables that are read, never for publishing."""
+    tables = ("pet_sales_raw", "sale_extract_files", "kv_snapshot")
+    stamps = tuple(modified(spark, table_path(source_dir, t)) for t in tables)
+    state = _CACHE.setdefault((spark.sparkContext.applicationId, located(source_dir), stamps), {})
     if name not in state:
         state[name] = build()
     return state[name]
@@ -121,22 +113,19 @@ def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.primary_key_violations(_warehouse(spark, source_dir).tables())
 
 
-def _written_warehouse(spark: SparkSession, source_dir: str) -> str:
-    def build():
-        tables = _warehouse(spark, source_dir).tables()
-        C.assert_primary_keys(tables)
-        root = f"{output_root(spark, source_dir)}/warehouse"
-        write_tables(tables, root)
-        return root
-
-    return _memo(spark, source_dir, "written_warehouse", build)
+def _publish_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write the seven tables side by side, check what was written, then publish it; one row per table with its key range."""
+    run = new_run(root)
+    at_once(spark, *[lambda name=name, df=df: write_table(df, run, name) for name, df in tables.items()])
+    written = {name: read_written(spark, run, name) for name in tables}
+    C.assert_primary_keys(written)
+    replace(spark, root, run)
+    return C.key_ranges(written)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and write the seven tables; one row per table with its key range."""
-    root = _written_warehouse(spark, source_dir)
-    tables = {name: read_written(spark, root, name) for name in _warehouse(spark, source_dir).tables()}
-    return C.key_ranges(tables)
+    return _publish_warehouse(spark, _warehouse(spark, source_dir).tables(), _export_root(spark, source_dir, "warehouse"))
 
 
 def warehouse_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,16 +145,27 @@ def _reports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     def build():
         mart = _mart(spark, source_dir)
         dim_cust = _warehouse(spark, source_dir).dim_customer
-        products = stage(_product_report(spark, source_dir), "product_sales_report")
-        reports = {
-            "product_sales_report": products,
-            "customer_sales_report": R.customer_sales_report(mart, dim_cust),
-            "time_sales_report": R.time_sales_report(mart),
-            "store_sales_report": R.store_sales_report(mart),
-            "supplier_sales_report": R.supplier_sales_report(mart),
-            "product_quality_report": R.product_quality_report(products),
+
+        def products():
+            report = stage(_product_report(spark, source_dir), "product_sales_report")
+            return report, stage(R.product_quality_report(report), "product_quality_report")
+
+        (product, quality), customer, time, store, supplier = at_once(
+            spark,
+            products,
+            lambda: stage(R.customer_sales_report(mart, dim_cust), "customer_sales_report"),
+            lambda: stage(R.time_sales_report(mart), "time_sales_report"),
+            lambda: stage(R.store_sales_report(mart), "store_sales_report"),
+            lambda: stage(R.supplier_sales_report(mart), "supplier_sales_report"),
+        )
+        return {
+            "product_sales_report": product,
+            "customer_sales_report": customer,
+            "time_sales_report": time,
+            "store_sales_report": store,
+            "supplier_sales_report": supplier,
+            "product_quality_report": quality,
         }
-        return {name: stage(df, name) if name != "product_sales_report" else df for name, df in reports.items()}
 
     return _memo(spark, source_dir, "reports", build)
 
@@ -191,7 +191,7 @@ def supplier_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.product_quality_report(R.product_measures(_mart(spark, source_dir)))
+    return R.product_quality_report(stage(R.product_measures(_mart(spark, source_dir)), "products"))
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,38 +279,38 @@ def _export_root(spark, source_dir, target):
     return f"{output_root(spark, source_dir)}/{target}"
 
 
-def _columnar_export(spark, source_dir) -> str:
-    def build():
-        root = _export_root(spark, source_dir, "columnar")
-        write_tables(_filled(spark, source_dir), root)
-        return root
+def _current(spark: SparkSession, source_dir: str, target: str, publish_first) -> str:
+    """The run folder published last for a target; if there is none yet, it is published now."""
+    runs = latest(spark, _export_root(spark, source_dir, target)).runs
+    return runs[-1] if runs else publish_first(spark, source_dir)
+
+
+def _publish_rows(spark: SparkSession, source_dir: str, target: str, rows: DataFrame, table: str | None = None, fmt: str = "parquet") -> str:
+    """Publish ``rows``, in a folder for each value of the column ``table`` if one is given, and return the run folder."""
+    root = _export_root(spark, source_dir, target)
+    run = new_run(root)
+    writer = rows.write.format(fmt)
+    (writer.partitionBy(table) if table else writer).save(run)
+    replace(spark, root, run)
+    return run
 
-    return _memo(spark, source_dir, "columnar_export", build)
+
+def _columnar_export(spark: SparkSession, source_dir: str) -> str:
+    return publish(spark, _export_root(spark, source_dir, "columnar"), _filled(spark, source_dir))
 
 
 def columnar_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the six filled reports as tables; one row per table with its row count."""
-    root = _columnar_export(spark, source_dir)
-    return C.row_counts({name: read_written(spark, root, name) for name in REPORT_NAMES})
-
+    run = _columnar_export(spark, source_dir)
+    return C.row_counts({name: read_written(spark, run, name) for name in REPORT_NAMES})
 
-def _document_export(spark, source_dir) -> str:
-    def build():
-        root = _export_root(spark, source_dir, "documents")
-        docs = E.documents(_filled(spark, source_dir))
-        for name in REPORT_NAMES:
-            write_table(docs.where(F.col("collection") == name).select("document"), root, name, fmt="text")
-        return root
 
-    return _memo(spark, source_dir, "document_export", build)
+def _document_export(spark: SparkSession, source_dir: str) -> str:
+    return _publish_rows(spark, source_dir, "documents", E.documents(_filled(spark, source_dir)), "collection", "text")
 
 
-def _read_documents(spark, root):
-    out = None
-    for name in REPORT_NAMES:
-        part = read_written(spark, root, name, fmt="text").select(F.lit(name).alias("collection"), F.col("value").alias("document"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def _read_documents(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema("value string, collection string").text(run).select("collection", F.col("value").alias("document"))
 
 
 def document_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -318,93 +318,57 @@ def document_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return _read_documents(spark, _document_export(spark, source_dir))
 
 
-def _wide_column_export(spark, source_dir) -> str:
-    def build():
-        root = _export_root(spark, source_dir, "wide_column")
-        rows = E.wide_column_rows(_records(spark, source_dir))
-        for name in REPORT_NAMES:
-            write_table(rows.where(F.col("table_name") == name).select("id", "payload"), root, name)
-        return root
-
-    return _memo(spark, source_dir, "wide_column_export", build)
+def _wide_column_export(spark: SparkSession, source_dir: str) -> str:
+    return _publish_rows(spark, source_dir, "wide_column", E.wide_column_rows(_records(spark, source_dir)), "table_name")
 
 
-def _read_wide_column(spark, root):
-    out = None
-    for name in REPORT_NAMES:
-        part = read_written(spark, root, name).select(F.lit(name).alias("table_name"), "id", "payload")
-        out = part if out is None else out.unionByName(part)
-    return out
+def _read_wide_column(spark: SparkSession, run: str) -> DataFrame:
+    return spark.read.schema("id string, payload string, table_name string").parquet(run).select("table_name", "id", "payload")
 
 
 def wide_column_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write ``(id, payload)`` rows into one table per report."""
+    """Write ``(id, payload)`` rows into one table per report; all six are replaced at once."""
     return _read_wide_column(spark, _wide_column_export(spark, source_dir))
 
 
-def _graph_export(spark, source_dir) -> str:
-    def build():
-        root = _export_root(spark, source_dir, "graph")
-        nodes = E.graph_nodes(_records(spark, source_dir))
-        for name in REPORT_NAMES:
-            write_table(nodes.where(F.col("report") == name), root, REPORT_LABELS[name])
-        return root
-
-    return _memo(spark, source_dir, "graph_export", build)
+def _graph_export(spark: SparkSession, source_dir: str) -> str:
+    return _publish_rows(spark, source_dir, "graph", E.graph_nodes(_records(spark, source_dir)))
 
 
 def graph_node_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write one labelled node per report row, replacing each label's nodes."""
-    root = _graph_export(spark, source_dir)
-    out = None
-    for name in REPORT_NAMES:
-        part = read_written(spark, root, REPORT_LABELS[name])
-        out = part if out is None else out.unionByName(part)
-    return out
+    return spark.read.parquet(_graph_export(spark, source_dir))
 
 
-def _kv_entries(spark, source_dir):
-    filled = _filled(spark, source_dir)
-    return E.key_value_entries(_records(spark, source_dir), E.report_counts(filled))
+def _kv_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.key_value_entries(_records(spark, source_dir), E.report_counts(_filled(spark, source_dir)))
 
 
-def _kv_export(spark, source_dir) -> str:
-    def build():
-        root = _export_root(spark, source_dir, "key_value")
-        write_table(E.key_value_store_after_flush(_kv_entries(spark, source_dir)), root, "store")
-        return root
-
-    return _memo(spark, source_dir, "kv_export", build)
+def _kv_export(spark: SparkSession, source_dir: str) -> str:
+    return _publish_rows(spark, source_dir, "key_value", E.key_value_store_after_flush(_kv_entries(spark, source_dir)))
 
 
 def key_value_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Empty the store, then write one key per record and a count key per report."""
-    return read_written(spark, _kv_export(spark, source_dir), "store")
+    return spark.read.parquet(_kv_export(spark, source_dir))
 
 
 def key_value_scoped_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace only the six reports' keys in a shared store; other keys survive."""
-
-    def build():
-        root = _export_root(spark, source_dir, "key_value_shared")
-        snapshot = read_kv_snapshot(spark, source_dir)
-        after = E.key_value_store_after_scoped_refresh(snapshot, _kv_entries(spark, source_dir))
-        write_table(after, root, "store")
-        return root
-
-    return read_written(spark, _memo(spark, source_dir, "kv_scoped", build), "store")
+    after = E.key_value_store_after_scoped_refresh(read_kv_snapshot(spark, source_dir), _kv_entries(spark, source_dir))
+    return spark.read.parquet(_publish_rows(spark, source_dir, "key_value_shared", after))
 
 
 def export_record_lookup(spark: SparkSession, source_dir: str, record_id: str = "1") -> DataFrame:
-    """Read record ``record_id`` of every report back from the wide-column export."""
-    stored = _read_wide_column(spark, _wide_column_export(spark, source_dir))
+    """Read record ``record_id`` of every report back from the wide-column tables as published last."""
+    stored = _read_wide_column(spark, _current(spark, source_dir, "wide_column", _wide_column_export))
     return stored.where(F.col("id") == record_id).select(
         F.col("table_name").alias("report"), F.col("id").alias("record_id"), "payload"
     )
 
 
 def export_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Records held per export target and report, counted from what each target stores."""
+    """Records held per export target and report, counted from what each target published last."""
     names = spark.createDataFrame([(n,) for n in REPORT_NAMES], "report string")
 
     def per_report(target: str, df: DataFrame, column: str) -> DataFrame:
@@ -413,86 +377,73 @@ def export_row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(target).alias("target"), "report", F.coalesce("n", F.lit(0)).cast("bigint").alias("record_count")
         )
 
-    col_root = _columnar_export(spark, source_dir)
-    columnar = None
-    for name in REPORT_NAMES:
-        part = read_written(spark, col_root, name).select(F.lit(name).alias("report"))
-        columnar = part if columnar is None else columnar.unionByName(part)
-    store = key_value_report_export(spark, source_dir)
+    run = _current(spark, source_dir, "columnar", _columnar_export)
+    columnar = reduce(DataFrame.unionByName, [read_written(spark, run, n).select(F.lit(n).alias("report")) for n in REPORT_NAMES])
+    store = spark.read.parquet(_current(spark, source_dir, "key_value", _kv_export))
     kv = store.where(~F.col("kv_key").endswith(":count")).select(
         F.regexp_extract("kv_key", r"^report:([^:]+):", 1).alias("report")
     )
     parts = [
         per_report("columnar", columnar, "report"),
-        per_report("document", _read_documents(spark, _document_export(spark, source_dir)), "collection"),
-        per_report("wide_column", _read_wide_column(spark, _wide_column_export(spark, source_dir)), "table_name"),
-        per_report("graph", graph_node_report_export(spark, source_dir), "report"),
+        per_report("document", _read_documents(spark, _current(spark, source_dir, "documents", _document_export)), "collection"),
+        per_report("wide_column", _read_wide_column(spark, _current(spark, source_dir, "wide_column", _wide_column_export)), "table_name"),
+        per_report("graph", spark.read.parquet(_current(spark, source_dir, "graph", _graph_export)), "report"),
         per_report("key_value", kv, "report"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------------------ extracts
 
 
-def _parsed_extracts(spark, source_dir):
+def _parsed_extracts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Every record of the extract files, parsed once, and the validation of each file."""
+
     def build():
-        files = read_extract_files(spark, source_dir)
-        parsed = X.parse_records(X.extract_records(files))
-        return files, parsed, X.file_validation(files, parsed)
+        return X.parse_files(read_extract_files(spark, source_dir))
 
     return _memo(spark, source_dir, "parsed_extracts", build)
 
 
-def _raw_root(spark, source_dir):
-    return _export_root(spark, source_dir, "raw")
-
-
 def extract_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract file: records, bad records and acceptance; rejected files are quarantined."""
-    _, _, validation = _parsed_extracts(spark, source_dir)
-    root = _raw_root(spark, source_dir)
-    write_table(X.rejected_files(validation), root, "quarantine")
+    _, validation = _parsed_extracts(spark, source_dir)
+    publish(spark, _export_root(spark, source_dir, "quarantine"), {"files": X.rejected_files(validation)})
     return validation
 
 
-def _load_accepted(spark, source_dir, name: str) -> DataFrame:
-    _, parsed, validation = _parsed_extracts(spark, source_dir)
-    root = _raw_root(spark, source_dir)
-    write_table(X.rejected_files(validation), root, f"{name}_quarantine")
-    write_table(X.accepted_rows(parsed, validation, with_loaded_at=True), root, name)
-    return read_written(spark, root, name)
+def publish_raw_sales(spark: SparkSession, parsed: DataFrame, validation: DataFrame, root: str) -> DataFrame:
+    """Replace the raw sales table under ``root`` by the accepted files' rows, next to the list of rejected files."""
+    rows = X.accepted_rows(parsed, validation, with_loaded_at=True)
+    run = publish(spark, root, {"pet_sales_raw": rows, "quarantine": X.rejected_files(validation)})
+    return read_written(spark, run, "pet_sales_raw")
 
 
 def raw_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse every extract file, quarantine rejected files and replace the raw sales table."""
-    loaded = _memo(spark, source_dir, "raw_extract_load", lambda: _load_accepted(spark, source_dir, "pet_sales_raw"))
-    return loaded.drop("loaded_at")
+    parsed, validation = _parsed_extracts(spark, source_dir)
+    return publish_raw_sales(spark, parsed, validation, _export_root(spark, source_dir, "raw")).drop("loaded_at")
 
 
-def raw_extract_strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All-or-nothing load: any bad record fails the job before the raw table is touched."""
-    _, parsed, validation = _parsed_extracts(spark, source_dir)
+def strict_load(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """All-or-nothing load of extract files: any bad record fails the job before the raw sales table is touched."""
+    parsed, validation = X.parse_files(files)
     bad = X.first_bad_file(validation)
     if bad is not None:
         raise X.BadExtractError(*bad)
-    root = _raw_root(spark, source_dir)
-    write_table(X.accepted_rows(parsed, validation, with_loaded_at=True), root, "pet_sales_raw_strict")
-    return read_written(spark, root, "pet_sales_raw_strict").drop("loaded_at")
+    return publish_raw_sales(spark, parsed, validation, root)
+
+
+def raw_extract_strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all extract files, or none of them if any record is bad."""
+    return strict_load(spark, read_extract_files(spark, source_dir), _export_root(spark, source_dir, "raw")).drop("loaded_at")
 
 
 def extract_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Parse the extracts, then build, check and write the star schema from the accepted rows."""
-    raw = _memo(spark, source_dir, "raw_extract_load", lambda: _load_accepted(spark, source_dir, "pet_sales_raw"))
-    w = W.build_warehouse(raw)
-    tables = w.tables()
-    C.assert_primary_keys(tables)
-    root = _export_root(spark, source_dir, "extract_warehouse")
-    write_tables(tables, root)
-    return C.key_ranges({name: read_written(spark, root, name) for name in tables})
+    parsed, validation = _parsed_extracts(spark, source_dir)
+    raw = publish_raw_sales(spark, parsed, validation, _export_root(spark, source_dir, "raw"))
+    return _publish_warehouse(spark, W.build_warehouse(raw).tables(), _export_root(spark, source_dir, "extract_warehouse"))
 
 
 def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -503,50 +454,33 @@ def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 # -------------------------------------------------------------- incremental
 
 
-def _read_or(spark: SparkSession, path: str, fallback):
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a missing table means nothing was loaded there yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return fallback()
-        raise
-
-
 def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
     """Merge the pending files of ``raw`` into the warehouse under ``root``; return all facts.
 
-    New members and facts are appended; the loaded-file registry is written
-    last, and files already holding facts count as loaded, so a rerun after a
-    failure anywhere skips exactly the files that were committed.
+    A run writes its new members, facts and loaded files into a folder of its
+    own and then publishes it together with the earlier ones. If another load
+    has published meanwhile, this one fails with ``PublishConflict`` and
+    changes nothing, so no fact can be added twice.
     """
-    empty = I.empty_warehouse(spark)
-    existing = W.Warehouse(
-        **{name: _read_or(spark, f"{root}/{name}", lambda df=df: df) for name, df in empty.tables().items()}
-    )
-    registry = _read_or(spark, f"{root}/loaded_files", lambda: spark.createDataFrame([], I.LOADED_FILES_DDL))
-    facts_seen = existing.fact_sales.select("src_file") if "src_file" in existing.fact_sales.columns else None
-    loaded = registry.select("src_file")
-    if facts_seen is not None:
-        loaded = loaded.unionByName(facts_seen).distinct()
-    if "src_file" in existing.fact_sales.columns:
-        existing.fact_sales = existing.fact_sales.drop("src_file")
-    result = I.load_batches(raw, existing, loaded)
-    staged = {name: stage(df, name) for name, df in result.new_members.items()}
-    facts = stage(result.new_facts, "facts")
-    batches = stage(result.loaded_batches, "batches")
-    for name, df in staged.items():
-        write_table(df, root, name, mode="append")
-    write_table(facts, root, "fact_sales", mode="append")
-    write_table(batches.select(*[c.split()[0] for c in I.LOADED_FILES_DDL.split(", ")]), root, "loaded_files", mode="append")
-    write_table(result.failed_batches, root, "failed_batches", mode="overwrite")
-    return spark.read.parquet(f"{root}/fact_sales")
+    version = latest(spark, root)
+    empty = I.empty_warehouse(spark).tables() | {"loaded_files": spark.createDataFrame([], I.LOADED_FILES_DDL)}
 
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema(empty[name].schema).parquet(*[f"{r}/{name}" for r in version.runs]) if version.runs else empty[name]
 
-def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the raw sales file by file into the incremental warehouse; the final facts with src_file."""
+    existing = W.Warehouse(**{name: stored(name) for name in empty if name != "loaded_files"})
+    result = I.load_batches(raw, existing, stored("loaded_files"))
+    run = new_run(root)
+    tables = result.new_members | {
+        "fact_sales": result.new_facts,
+        "loaded_files": result.loaded_batches,
+        "failed_files": result.failed_batches,
+    }
+    at_once(spark, *[lambda name=name, df=df: write_table(df, run, name) for name, df in tables.items()])
+    version = commit(spark, root, (*version.runs, run), version.number)
+    return spark.read.parquet(*[f"{r}/fact_sales" for r in version.runs])
 
-    def build():
-        root = _export_root(spark, source_dir, "incremental")
-        return incremental_load(spark, read_raw_sales(spark, source_dir), root)
 
-    return _memo(spark, source_dir, "incremental", build)
+def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw sales file by file into the incremental warehouse; the final facts with src_file."""
+    return incremental_load(spark, read_raw_sales(spark, source_dir), _export_root(spark, source_dir, "incremental"))

@@ -13,6 +13,9 @@ with the work spread over range partitions:
 4. add the count of all rows in earlier partitions, from a table with one row
    per partition (bounded by the partition count, so it is broadcast).
 
+Every input takes this path, whatever its size; adaptive execution merges the
+range partitions of a small one.
+
 The order must be total (no two rows equal on every order column) so that
 range bounds split the data evenly; callers make ties impossible by
 numbering distinct tuples and joining back.
@@ -20,8 +23,10 @@ numbering distinct tuples and joining back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,38 +64,19 @@ def ascending(columns: Sequence[str]) -> list[SortKey]:
     return [asc(c) for c in columns]
 
 
-SINGLE_TASK_ROWS_CONF = "spark.starling.numbering.singleTaskRows"
-DEFAULT_SINGLE_TASK_ROWS = 1_000_000
-
-
-def single_task_limit(df: DataFrame) -> int:
-    """Rows up to which one task numbers or ranks a whole input (``spark.starling.numbering.singleTaskRows``)."""
-    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(DEFAULT_SINGLE_TASK_ROWS)))
-
-
-def fits_one_task(df: DataFrame, limit: int | None = None) -> bool:
-    """Whether ``df`` has at most ``limit`` rows, checked by counting at most ``limit + 1`` of them."""
-    limit = single_task_limit(df) if limit is None else limit
-    return limit > 0 and df.limit(limit + 1).count() <= limit
-
-
 def number_rows(
-    df: DataFrame, order: Sequence[SortKey], name: str, offset: Column | int = 0, single_task_rows: int | None = None
+    df: DataFrame, order: Sequence[SortKey], name: str, offset: Column | int = 0, range_keys: int | None = None
 ) -> DataFrame:
-    """Add ``name`` = offset + the row's 1-based position in ``order``.
+    """Add ``name`` = offset + the row's 1-based position in ``order``; the rows are written out once.
 
     ``order`` must be a total order over ``df``'s rows. ``offset`` may be a
     literal or a column expression (for appending after existing keys).
-    An input whose checked size fits one task (``single_task_rows``, by
-    default the session setting) is numbered by a plain window, which is
-    deterministic on a total order; anything larger takes the distributed path.
+    ``range_keys`` is how many leading keys of the order part the rows among
+    tasks; fewer keys keep long text out of the sampled range bounds.
     """
     sort_exprs = [k.expr() for k in order]
     base = offset if isinstance(offset, Column) else F.lit(offset)
-    if fits_one_task(df, single_task_rows):
-        position = F.row_number().over(Window.orderBy(*sort_exprs))
-        return df.select(*df.columns, (base + position).cast("bigint").alias(name))
-    ranged = df.repartitionByRange(*sort_exprs).sortWithinPartitions(*sort_exprs)
+    ranged = df.repartitionByRange(*sort_exprs[:range_keys]).sortWithinPartitions(*sort_exprs)
     located = ranged.select(
         *df.columns,
         F.spark_partition_id().alias("_nr_part"),
@@ -106,32 +92,27 @@ def number_rows(
     return numbered.select(*df.columns, name)
 
 
-def null_safe_join_condition(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
-def dense_rank_by(df: DataFrame, order: Sequence[SortKey], name: str, single_task_rows: int | None = None) -> DataFrame:
-    """Add ``name`` = dense rank of each row in ``order`` (ties share a rank).
+def dense_ranks(df: DataFrame, orders: Mapping[str, Sequence[SortKey]]) -> DataFrame:
+    """Add one dense rank per entry of ``orders`` (ties share a rank).
 
-    An input whose checked size fits one task is ranked by a plain window.
-    Otherwise the distinct order values are numbered (a total order, so range
-    partitions stay balanced even when one value is held by a third of the
-    rows) and joined back with null-safe equality; AQE splits a hot value's
-    join partition.
+    The rows are written out once. For each rank, the distinct order values are
+    numbered (a total order, so range partitions stay balanced even when one
+    value is held by a third of the rows) and joined back with null-safe
+    equality; adaptive execution splits a hot value's join partition.
     """
-    if fits_one_task(df, single_task_rows):
-        return dense_rank_within(df, order, name)
-    columns = [k.column for k in order]
-    values = df.select(*columns).distinct()
-    ranked = number_rows(values, order, name, single_task_rows=0)
-    renamed = ranked.select(*[F.col(c).alias(f"_dr_{c}") for c in columns], name)
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & df[c].eqNullSafe(renamed[f"_dr_{c}"])
-    return df.join(renamed, cond, "inner").select(*df.columns, name)
+    out = stage(df, "ranked")
+    for name, order in orders.items():
+        columns = [k.column for k in order]
+        ranked = number_rows(out.select(*columns).distinct(), order, name)
+        renamed = ranked.select(*[F.col(c).alias(f"_dr_{c}") for c in columns], name)
+        cond = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_dr_{c}")) for c in columns])
+        out = out.join(renamed, cond, "inner").drop(*[f"_dr_{c}" for c in columns])
+    return out.select(*df.columns, *orders)
+
+
+def dense_rank_by(df: DataFrame, order: Sequence[SortKey], name: str) -> DataFrame:
+    """Add ``name`` = dense rank of each row in ``order``; see :func:`dense_ranks`."""
+    return dense_ranks(df, {name: order})
 
 
 def top_rows(df: DataFrame, order: Sequence[SortKey], k: int, position: str = "position") -> DataFrame:

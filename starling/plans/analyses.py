@@ -207,11 +207,11 @@ def approx_customers_by_country(raw: DataFrame, relative_error: float = 0.01) ->
     """Approximate distinct customer tuples per country, straight from trimmed raw rows.
 
     One HyperLogLog++ sketch per country is merged map-side, so no distinct
-    or dimension build is needed; the tuple is hashed as a struct, so nulls
-    count as equal values.
+    or dimension build is needed. The hash of a struct skips nulls, so the
+    struct also says which columns are null; nulls then count as equal values.
     """
     trimmed = trim_strings(raw.select(*RAW_NAMES))
-    members = F.struct(*[F.col(src) for src in CUSTOMER.sources])
+    members = F.struct(*[c for src in CUSTOMER.sources for c in (F.col(src), F.col(src).isNull())])
     return trimmed.groupBy("customer_country").agg(
         F.approx_count_distinct(members, relative_error).alias("approx_customer_count")
     )

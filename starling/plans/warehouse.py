@@ -33,7 +33,10 @@ from starling.model import (
 from starling.operators.copies import count_copies, expand_copies
 from starling.operators.lookup import attach_key
 from starling.operators.ordering import asc, ascending, number_rows
-from starling.session import stage
+from starling.session import at_once
+
+# Leading columns of a member tuple that part the members among tasks; long text comes later in every dimension.
+RANGE_KEYS = 4
 
 FACT_KEYS = ("customer_key", "seller_key", "store_key", "product_key", "date_key")
 
@@ -81,9 +84,9 @@ def dimension_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def build_dimension(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Distinct tuples with a gap-free key in tuple order, nulls last, materialized once."""
+    """Distinct tuples with a gap-free key in tuple order, nulls last, written out once by the numbering."""
     members = dimension_members(rows, spec)
-    return stage(number_rows(members, ascending(spec.targets), spec.key).select(spec.key, *spec.targets), spec.table)
+    return number_rows(members, ascending(spec.targets), spec.key, range_keys=RANGE_KEYS).select(spec.key, *spec.targets)
 
 
 def with_supplier_key(rows: DataFrame, dim_supplier: DataFrame) -> DataFrame:
@@ -104,18 +107,31 @@ def date_members(trimmed: DataFrame) -> DataFrame:
 def build_date_dimension(trimmed: DataFrame) -> DataFrame:
     """Observed non-null sale dates, keyed in date order, with calendar parts."""
     numbered = number_rows(date_members(trimmed), [asc("sale_date")], DATE_KEY)
-    return stage(numbered.select(DATE_KEY, "sale_date", *calendar_parts("sale_date")), DATE_TABLE)
+    return numbered.select(DATE_KEY, "sale_date", *calendar_parts("sale_date"))
 
 
 def build_dimensions(trimmed: DataFrame) -> dict[str, DataFrame]:
-    dim_supplier = build_dimension(trimmed, SUPPLIER)
+    """All six dimensions; those that don't need each other are built side by side."""
+
+    def suppliers_and_products():
+        dim_supplier = build_dimension(trimmed, SUPPLIER)
+        return dim_supplier, build_product_dimension(trimmed, dim_supplier)
+
+    (supplier, product), customer, seller, store, dates = at_once(
+        trimmed.sparkSession,
+        suppliers_and_products,
+        lambda: build_dimension(trimmed, CUSTOMER),
+        lambda: build_dimension(trimmed, SELLER),
+        lambda: build_dimension(trimmed, STORE),
+        lambda: build_date_dimension(trimmed),
+    )
     return {
-        CUSTOMER.table: build_dimension(trimmed, CUSTOMER),
-        SELLER.table: build_dimension(trimmed, SELLER),
-        STORE.table: build_dimension(trimmed, STORE),
-        SUPPLIER.table: dim_supplier,
-        PRODUCT.table: build_product_dimension(trimmed, dim_supplier),
-        DATE_TABLE: build_date_dimension(trimmed),
+        CUSTOMER.table: customer,
+        SELLER.table: seller,
+        STORE.table: store,
+        SUPPLIER.table: supplier,
+        PRODUCT.table: product,
+        DATE_TABLE: dates,
     }
 
 
@@ -158,7 +174,7 @@ def unresolved_counts(keyed: DataFrame) -> DataFrame:
     )
 
 
-def number_facts(keyed: DataFrame, offset=0, order_prefix: tuple[str, ...] = (), single_task_rows: int | None = None) -> DataFrame:
+def number_facts(keyed: DataFrame, offset=0, order_prefix: tuple[str, ...] = ()) -> DataFrame:
     """Number fact rows 1..N in fact order (plus ``offset``).
 
     Rows equal in all eight order columns are interchangeable, so they are
@@ -169,7 +185,7 @@ def number_facts(keyed: DataFrame, offset=0, order_prefix: tuple[str, ...] = (),
     order_columns = order_prefix + FACT_ORDER
     tuples = count_copies(keyed.select(*order_columns), order_columns)
     expanded = expand_copies(tuples)
-    numbered = number_rows(expanded, ascending(order_columns) + [asc("copy")], FACT_KEY, offset, single_task_rows)
+    numbered = number_rows(expanded, ascending(order_columns) + [asc("copy")], FACT_KEY, offset)
     return numbered.select(*FACT_COLUMNS, *order_prefix)
 
 
@@ -180,7 +196,7 @@ def build_fact(trimmed: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     lookups run once.
     """
     keyed = resolve_keys(trimmed, dims)
-    fact = stage(number_facts(keyed), FACT_TABLE)
+    fact = number_facts(keyed)
     unresolved = fact.where(any_null(FACT_KEYS)).count()
     if unresolved:
         raise UnresolvedKeysError(unresolved)

@@ -4,38 +4,42 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.starling.output.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's reliable checkpoint folder.
-
-    The folder named by ``spark.checkpoint.dir`` is used when the context has
-    none yet. Only a local session with no setting at all gets a fresh
-    private folder; a cluster session must name a shared one.
-    """
+    """The session's reliable checkpoint folder, as set on the context or named by ``spark.checkpoint.dir``."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = tempfile.mkdtemp(prefix="starling-checkpoint-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/starling-checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def located(path: str) -> str:
+    """A local path in absolute form; an address with a scheme as it is."""
+    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+
+
+def modified(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Time of change and size of a file or folder in any storage Spark reads, or None if it isn't there."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return store.getFileStatus(place).getModificationTime(), store.getContentSummary(place).getLength()
+
+
 def output_root(spark: SparkSession, source_dir: str) -> str:
     """Folder where jobs reading ``source_dir`` write their tables.
 
@@ -46,11 +50,17 @@ def output_root(spark: SparkSession, source_dir: str) -> str:
     base = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(located(source_dir).encode("utf-8")).hexdigest()[:12]
     name = os.path.basename(os.path.normpath(source_dir)) or "source"
     return f"{base.rstrip('/')}/starling/{name}-{tag}"
 
 
+def at_once(spark: SparkSession, *builds):
+    """Results of several independent builds whose jobs Spark runs side by side."""
+    with ThreadPoolExecutor(len(builds)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(b)) for b in builds]]
+
+
 def stage(df, label: str = "stage"):
     """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
 

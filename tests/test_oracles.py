@@ -93,25 +93,3 @@ def test_approximate_counts_within_bound(spark, sf01):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= max(2, 0.05 * v)
-
-
-def test_distributed_numbering_matches_reference_sql(spark, data_dir):
-    from starling.operators.ordering import SINGLE_TASK_ROWS_CONF
-    from starling.plans import warehouse as W
-    from starling.sources.tables import read_raw_sales
-
-    source = f"{data_dir}/sf0.001"
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")
-    try:
-        w = W.build_warehouse(read_raw_sales(spark, source))
-        mart = W.sales_mart(w)
-        con = duck(source)
-        assert_same(w.dim_product, con, WS.DIM_PRODUCT_SQL)
-        assert_same(w.dim_customer, con, WS.DIM_CUSTOMER_SQL)
-        assert_same(w.fact_sales, con, WS.FACT_SALES_SQL)
-        from starling.plans import reports as R
-
-        assert_same(R.product_sales_report(mart), con, RS.PRODUCT_SALES_REPORT_SQL)
-        assert_same(R.product_quality_report(R.product_measures(mart)), con, RS.PRODUCT_QUALITY_REPORT_SQL)
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
