@@ -9,12 +9,14 @@ same batch id, since Spark replays the last batch after a failure.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starling.functions.columns import money_avg
-from starling.model import RAW_NAMES
+from starling.model import RAW_NAMES, STORE
 from starling.plans import extracts as X
 from starling.sinks.files import read_written
 
@@ -37,23 +39,31 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     return reader.parquet(landing_dir)
 
 
-def read_extract_text_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Extract files landing as CSV text: one row per whole file, named by the file."""
-    raw = spark.readStream.format("text").option("wholetext", "true").load(landing_dir)
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        F.col("value").alias("content"),
-    )
-
+def _keep_changes(results_path: str):
+    """``foreachBatch`` body: a batch's changed totals go to a folder of its own, which a replay writes anew."""
 
-def _overwrite_each_batch(results_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(results_path)
+        batch.write.mode("overwrite").parquet(f"{results_path}/batch={batch_id}")
 
     return write
 
 
+def current_totals(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest totals of every group from the changes that all batches have written."""
+    values = [c for c in results.columns if c not in (*keys, "batch")]
+    newest = results.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("_newest"))
+    return newest.select(*keys, *[F.col("_newest")[c].alias(c) for c in values])
+
+
+def _start_totals(totals: DataFrame, results_path: str, checkpoint_path: str, available_now: bool) -> StreamingQuery:
+    writer = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_path)
+        .foreachBatch(_keep_changes(results_path))
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def monthly_totals(rows: DataFrame) -> DataFrame:
     """Per (year, month) of sale_date: revenue, volume, rows and rounded mean sale; late rows included."""
     dated = rows.where(F.col("sale_date").isNotNull())
@@ -77,20 +87,8 @@ def finish_monthly(results: DataFrame) -> DataFrame:
 
 
 def start_monthly_sales(rows: DataFrame, results_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    """Keep monthly totals current; no watermark, so a months-late row still counts in its month.
-
-    State holds one row per month, bounded by the calendar, so the complete
-    result is rewritten on each batch.
-    """
-    writer = (
-        monthly_totals(rows)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_overwrite_each_batch(results_path))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Keep monthly totals current; no watermark, so a months-late row still counts in its month."""
+    return _start_totals(monthly_totals(rows), results_path, checkpoint_path, available_now)
 
 
 def product_totals(rows: DataFrame) -> DataFrame:
@@ -104,42 +102,27 @@ def product_totals(rows: DataFrame) -> DataFrame:
 
 
 def start_product_sales(rows: DataFrame, results_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
-    writer = (
-        product_totals(rows)
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_overwrite_each_batch(results_path))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Keep product totals current; a batch writes only the products it has changed."""
+    return _start_totals(product_totals(rows), results_path, checkpoint_path, available_now)
 
 
 def store_daily_totals(rows: DataFrame, lateness: str = "14 days") -> DataFrame:
     """Daily totals per store, closed once the sale-date watermark passes the day.
 
-    Event time is the sale date; rows arriving more than ``lateness`` behind
-    the latest sale date seen are past the limit and are not counted.
+    A store is its seven trimmed attributes, as in the store dimension. Event
+    time is the sale date at midnight UTC, whatever the session's time zone, so
+    days never shift. Rows arriving more than ``lateness`` behind the latest
+    sale date seen are past the limit and are not counted.
     """
-    timed = rows.where(F.col("sale_date").isNotNull()).withColumn("_event", F.col("sale_date").cast("timestamp"))
-    return (
-        timed.withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 day"), F.trim("store_name").alias("store_name"), F.trim("store_city").alias("store_city"), F.trim("store_country").alias("store_country"))
-        .agg(
-            F.count(F.lit(1)).alias("orders_count"),
-            F.sum("sale_quantity").alias("units_sold"),
-            F.sum("sale_total_price").alias("revenue"),
-        )
-        .select(
-            F.to_date(F.col("window.start")).alias("sale_day"),
-            "store_name",
-            "store_city",
-            "store_country",
-            "orders_count",
-            "units_sold",
-            "revenue",
-        )
+    midnight = F.timestamp_seconds(F.unix_date("sale_date").cast("bigint") * 86_400)
+    stores = [F.trim(c).alias(c) for c in STORE.sources]
+    timed = rows.where(F.col("sale_date").isNotNull()).withColumn("_event", midnight).withWatermark("_event", lateness)
+    totals = timed.groupBy(F.window("_event", "1 day"), "sale_date", *stores).agg(
+        F.count(F.lit(1)).alias("sales_count"),
+        F.sum("sale_quantity").alias("units_sold"),
+        F.sum("sale_total_price").alias("revenue"),
     )
+    return totals.drop("window")
 
 
 def start_store_daily_sales(
@@ -168,8 +151,7 @@ def ingest_extract_batch(raw_root: str):
     """
 
     def run(files: DataFrame, batch_id: int) -> None:
-        parsed = X.parse_records(X.extract_records(files))
-        validation = X.file_validation(files, parsed)
+        parsed, validation = X.parse_files(files)
         rows = X.accepted_rows(parsed, validation, with_loaded_at=True)
         rows.write.mode("overwrite").parquet(f"{raw_root}/sales/batch={batch_id}")
         X.rejected_files(validation).write.mode("overwrite").parquet(f"{raw_root}/quarantine/batch={batch_id}")
