@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -151,7 +152,12 @@ _MARK = "start bigint, count int, code bigint"
 
 
 def _stretches(texts: DataFrame, length: int) -> DataFrame:
-    """Every stretch of every text: ``code, content, doc, start, count``."""
+    """Every stretch of every text: ``code, content, doc, start, count, known``.
+
+    A stretch that repeats an earlier one of the same block of texts is
+    ``known`` to do so at once. It gets a code of its own, so however often a
+    stretch occurs, few of its rows meet in one task.
+    """
 
     def find(batches):
         for batch in batches:
@@ -159,17 +165,24 @@ def _stretches(texts: DataFrame, length: int) -> DataFrame:
             for block in text_blocks(batch.column("text")):
                 runs = anchor_runs(block, length)
                 text = np.searchsorted(block.offsets, runs.start, "right") - 1
+                start, owner = runs.start - block.offsets[text], doc[block.first + text]
+                content = stretch_codes(block, runs, length)
+                order = np.lexsort((start, owner, content, runs.code))
+                known = np.zeros(len(order), bool)
+                known[order[1:]] = (runs.code[order[1:]] == runs.code[order[:-1]]) & (content[order[1:]] == content[order[:-1]])
+                code = np.where(known, mix(owner.astype(np.uint64) + mix(start.astype(np.uint64))), runs.code)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "code": (runs.code >> np.uint64(16)).astype(np.int64),
-                        "content": stretch_codes(block, runs, length).view(np.int64),
-                        "doc": doc[block.first + text],
-                        "start": runs.start - block.offsets[text],
+                        "code": (code >> np.uint64(16)).astype(np.int64),
+                        "content": np.where(known, np.uint64(0), content).view(np.int64),
+                        "doc": owner,
+                        "start": start,
                         "count": runs.count.astype(np.int32),
+                        "known": known,
                     }
                 )
 
-    return texts.mapInArrow(find, "code bigint, content bigint, doc bigint, start bigint, count int")
+    return texts.mapInArrow(find, "code bigint, content bigint, doc bigint, start bigint, count int, known boolean")
 
 
 def _marks(stretches: DataFrame) -> DataFrame:
@@ -183,6 +196,10 @@ def _marks(stretches: DataFrame) -> DataFrame:
         held = None  # the first stretch of an anchor, until another content shows up
         last = (None, None)
         for batch in batches:
+            known = batch.column("known")
+            copies = batch.filter(known).select(["doc", "start", "count"])
+            yield _with_code(copies, np.zeros(len(copies), np.int64), np.zeros(len(copies), bool))
+            batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
             code, content = batch.column("code").to_numpy(), batch.column("content").to_numpy()
