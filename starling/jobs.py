@@ -26,6 +26,7 @@ from starling.plans import warehouse as W
 from starling.session import at_once, located, modified, output_root, stage
 from starling.sinks.files import read_written, write_table
 from starling.sinks.versions import commit, latest, new_run, publish, replace
+from starling.sources.files import read_extract_texts
 from starling.sources.tables import read_extract_files, read_kv_snapshot, read_raw_sales, table_path
 
 _CACHE: dict[tuple, dict] = {}
@@ -264,6 +265,18 @@ def approx_customers_by_country(spark: SparkSession, source_dir: str) -> DataFra
     return A.approx_customers_by_country(read_raw_sales(spark, source_dir))
 
 
+def product_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.product_sales_by_month(_mart(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_segments(_mart(spark, source_dir))
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_identity_groups(_dims(spark, source_dir)["dim_customer"])
+
+
 # ------------------------------------------------------------------ exports
 
 
@@ -446,6 +459,45 @@ def extract_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _publish_warehouse(spark, W.build_warehouse(raw).tables(), _export_root(spark, source_dir, "extract_warehouse"))
 
 
+class UnloadableExtractsError(RuntimeError):
+    """Raised when records of a folder of extracts are bad or have no sale date."""
+
+    def __init__(self, records: int):
+        super().__init__(f"{records} records are bad or have no sale date")
+        self.records = records
+
+
+REVENUE_COLUMNS = ("sale_total_price", "total_revenue", "total_purchase_amount", "monthly_revenue")
+
+
+def folder_to_reports(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Load a folder of CSV extracts, build and check the star schema, and publish it with the six reports.
+
+    All fourteen tables are published at once under ``root``, or none if any
+    record is bad or has no sale date. Returns each table's rows and revenue.
+    """
+    parsed, validation = X.parse_files(read_extract_texts(spark, folder))
+    faulty = parsed.where(F.col("bad") | F.col("sale_date").isNull()).count()
+    if faulty:
+        raise UnloadableExtractsError(faulty)
+    raw = X.accepted_rows(parsed, validation)
+    warehouse = W.build_warehouse(raw)
+    C.assert_primary_keys(warehouse.tables())
+    reports = R.build_reports(stage(W.sales_mart(warehouse), "mart"), warehouse.dim_customer)
+    tables = {"pet_sales_raw": raw} | warehouse.tables() | E.filled_reports(reports)
+    run = new_run(root)
+    at_once(spark, *[lambda name=name, df=df: write_table(df, run, name) for name, df in tables.items()])
+    replace(spark, root, run)
+
+    def summary(name: str) -> DataFrame:
+        table = read_written(spark, run, name)
+        column = next((c for c in REVENUE_COLUMNS if c in table.columns), None)
+        revenue = F.coalesce(F.sum(column), F.lit(0)) if column else F.lit(None)
+        return table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), revenue.cast("decimal(38,2)").alias("total_revenue"))
+
+    return reduce(DataFrame.unionByName, map(summary, tables))
+
+
 def extract_file_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per loaded file: rows, in-file repeats, rows re-sent from earlier files, rows without a date."""
     return X.file_profile(read_raw_sales(spark, source_dir))

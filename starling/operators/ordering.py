@@ -110,6 +110,20 @@ def dense_ranks(df: DataFrame, orders: Mapping[str, Sequence[SortKey]]) -> DataF
     return out.select(*df.columns, *orders)
 
 
+def count_below(df: DataFrame, key: str, orders: Mapping[str, SortKey]) -> DataFrame:
+    """Add one column per entry of ``orders``: how many rows stand strictly before the row, ties not counted.
+
+    ``key`` is unique. Rows are numbered by value and key; a value's first
+    position gives the count for all rows that hold it.
+    """
+    out = stage(df, "counted")
+    for name, order in orders.items():
+        numbered = number_rows(out.select(order.column, key), [order, asc(key)], "_position")
+        first = numbered.groupBy(F.col(order.column).alias("_value")).agg((F.min("_position") - 1).alias(name))
+        out = out.join(first, F.col(order.column).eqNullSafe(F.col("_value")), "inner").drop("_value")
+    return out.select(*df.columns, *orders)
+
+
 def dense_rank_by(df: DataFrame, order: Sequence[SortKey], name: str) -> DataFrame:
     """Add ``name`` = dense rank of each row in ``order``; see :func:`dense_ranks`."""
     return dense_ranks(df, {name: order})

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from starling.functions.columns import money_avg, money_sum, trim_strings
 from starling.model import CUSTOMER, PRODUCT, RAW_NAMES, SELLER
-from starling.operators.ordering import SortKey, asc, dense_rank_within, top_rows
+from starling.operators.components import connected_components
+from starling.operators.lookup import attach_group_totals
+from starling.operators.ordering import SortKey, asc, count_below, dense_rank_within, top_rows
 from starling.plans import reports as R
 
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 def revenue_by_category(mart: DataFrame) -> DataFrame:
     return mart.groupBy("product_category").agg(
@@ -215,3 +219,53 @@ def approx_customers_by_country(raw: DataFrame, relative_error: float = 0.01) ->
     return trimmed.groupBy("customer_country").agg(
         F.approx_count_distinct(members, relative_error).alias("approx_customer_count")
     )
+
+
+def product_sales_by_month(mart: DataFrame) -> DataFrame:
+    """Revenue and volume of every product member in every month in which it was sold."""
+    return mart.groupBy(*R.PRODUCT_GROUP, "year", "month").agg(
+        money_sum("sale_total_price").alias("monthly_revenue"), F.sum("sale_quantity").alias("monthly_quantity_sold")
+    )
+
+
+def customer_segments(mart: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of every customer member, each scored from 1 (worst) to 5 (best).
+
+    A score says how many fifths of all members are strictly worse, so equal
+    values get equal scores.
+    """
+    bought = mart.groupBy("customer_key", "customer_id").agg(
+        F.max("sale_date").alias("last_sale_date"),
+        F.count(F.lit(1)).alias("orders_count"),
+        money_sum("sale_total_price").alias("total_purchase_amount"),
+    )
+    measures = {"recency": "last_sale_date", "frequency": "orders_count", "monetary": "total_purchase_amount"}
+    ranked = count_below(bought, "customer_key", {f"_{m}": asc(c, nulls_first=True) for m, c in measures.items()})
+    members = ranked.agg(F.count(F.lit(1))).scalar()
+    scores = [(1 + F.floor(5 * F.col(f"_{m}") / members)).cast("int").alias(f"{m}_score") for m in measures]
+    scored = ranked.select(*bought.columns, *scores)
+    return scored.withColumn("segment", F.concat(*[F.col(f"{m}_score") for m in measures]))
+
+
+def customer_identity_groups(dim_customer: DataFrame) -> DataFrame:
+    """Customer members that are one person because a chain of equal ids or equal emails connects them.
+
+    Every member is linked to the first member with its id and to the first
+    with its email, so an id or email held by many costs one link each.
+    """
+    members = dim_customer.select(
+        "customer_key",
+        F.col("customer_id").cast("string").alias("id"),
+        F.nullif(F.translate("customer_email", UPPER, UPPER.lower()), F.lit("")).alias("email"),
+    )
+    links = []
+    for column in ("id", "email"):
+        held = members.where(F.col(column).isNotNull())
+        first = held.groupBy(column).agg(F.min("customer_key").alias("b"))
+        links.append(held.join(first, column).select(F.col("customer_key").alias("a"), "b").where("a <> b"))
+    persons = connected_components(links[0].unionByName(links[1])).withColumnRenamed("node", "customer_key")
+    named = members.join(persons, "customer_key", "left").select(
+        "customer_key", F.coalesce("component", "customer_key").alias("person_key")
+    )
+    sizes = named.groupBy("person_key").agg(F.count(F.lit(1)).alias("member_count"))
+    return attach_group_totals(named, sizes, ["person_key"]).select("customer_key", "person_key", "member_count")

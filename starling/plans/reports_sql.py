@@ -219,3 +219,17 @@ CONFLICTING_BUSINESS_IDS_SQL = (
     "UNION ALL SELECT 'product', product_id, count(*), min(product_key), max(product_key) FROM dim_product "
     "GROUP BY product_id HAVING count(*) > 1"
 )
+
+PRODUCT_SALES_BY_MONTH_SQL = (
+    f"{MART_CTES} SELECT product_key, product_id, product_name, product_category, year, month, "
+    f"{rev()} AS monthly_revenue, {qty()} AS monthly_quantity_sold FROM mart GROUP BY ALL"
+)
+
+CUSTOMER_SEGMENTS_SQL = (
+    f"{MART_CTES}, b AS (SELECT customer_key, customer_id, max(sale_date) AS last_sale_date, {N} AS orders_count, "
+    f"{rev()} AS total_purchase_amount FROM mart GROUP BY ALL), s AS (SELECT *, "
+    "CAST(1 + 5 * (rank() OVER (ORDER BY last_sale_date) - 1) // count(*) OVER () AS INT) AS recency_score, "
+    "CAST(1 + 5 * (rank() OVER (ORDER BY orders_count) - 1) // count(*) OVER () AS INT) AS frequency_score, "
+    "CAST(1 + 5 * (rank() OVER (ORDER BY total_purchase_amount NULLS FIRST) - 1) // count(*) OVER () AS INT) AS monetary_score FROM b) "
+    "SELECT *, concat(recency_score, frequency_score, monetary_score) AS segment FROM s"
+)

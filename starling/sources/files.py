@@ -36,7 +36,7 @@ def read_extract_csv(spark: SparkSession, paths: Sequence[str] | str, date_forma
 
 def read_extract_texts(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Whole extract files as ``(file_name, received_at, content)`` rows, for validation before loading."""
-    df = spark.read.option("wholetext", "true").text(list(paths) if not isinstance(paths, str) else paths)
+    df = spark.read.text(list(paths) if not isinstance(paths, str) else paths, wholetext=True)
     return df.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),

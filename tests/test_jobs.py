@@ -1,6 +1,9 @@
 """Jobs as a whole: what they publish, what a failure leaves behind, and what readers see meanwhile."""
 
 import datetime as dt
+import os
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,3 +109,45 @@ def test_approximate_count_tells_nulls_in_different_columns_apart(spark):
     made = [raw_row(customer_country="FR", **{c: f"n{i}"}) for i in range(200) for c in ("customer_first_name", "customer_last_name")]
     found = A.approx_customers_by_country(raw_frame(spark, made)).collect()
     assert len(found) == 1 and abs(found[0].approx_customer_count - 400) <= 20
+
+
+def test_identity_groups_follow_chains_of_ids_and_emails(spark, small):
+    dim = jobs.dim_customer(spark, small)
+    members = [(r.customer_key, r.customer_id, (r.customer_email or "")) for r in dim.collect()]
+    person = {k: k for k, _, _ in members}
+    changed = True
+    while changed:
+        changed = False
+        for group in (lambda m: m[1], lambda m: "".join(c.lower() if c.isascii() else c for c in m[2]) or None):
+            smallest = {}
+            for m in members:
+                if group(m) is not None:
+                    smallest[group(m)] = min(person[m[0]], smallest.get(group(m), person[m[0]]))
+            for m in members:
+                if group(m) is not None and smallest[group(m)] < person[m[0]]:
+                    person[m[0]], changed = smallest[group(m)], True
+    sizes = Counter(person.values())
+    found = jobs.customer_identity_groups(spark, small)
+    assert found.columns == ["customer_key", "person_key", "member_count"]
+    assert rows(found) == sorted(((k, p, sizes[p]) for k, p in person.items()), key=repr)
+
+
+def test_folder_of_extracts_to_reports(spark, scratch_dir):
+    # Made-up extracts: two sales in one file, none in the other.
+    names = [name for name, _ in RAW_COLUMNS]
+    record = lambda **v: ",".join(v.get(n, "") for n in names) + "\n"
+    good = record(id="1", sale_date="3/7/2022", sale_total_price="2.50") + record(id="2", sale_date="3/8/2022", sale_total_price="1")
+    folder = f"{scratch_dir}/in"
+    os.makedirs(folder)
+    for name, text in (("a.csv", ",".join(names) + "\n" + good), ("b.csv", ",".join(names) + "\n")):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    found = {r.table_name: (r.row_count, r.total_revenue) for r in jobs.folder_to_reports(spark, folder, f"{scratch_dir}/out").collect()}
+    assert len(found) == 14 and found["fact_sales"] == found["pet_sales_raw"] == (2, Decimal("3.50")) and found["dim_date"] == (2, None)
+    assert {v[1] for v in found.values()} == {None, Decimal("3.50")}
+    with open(f"{folder}/c.csv", "w") as f:
+        f.write("any header\n" + record(id="x") + record(id="3"))
+    version = V.latest(spark, f"{scratch_dir}/out")
+    with pytest.raises(jobs.UnloadableExtractsError) as error:
+        jobs.folder_to_reports(spark, folder, f"{scratch_dir}/out")
+    assert error.value.records == 2 and V.latest(spark, f"{scratch_dir}/out") == version

@@ -40,6 +40,8 @@ CASES = {
     "top_customers": (jobs.top_customers, RS.TOP_CUSTOMERS_SQL),
     "top_stores": (jobs.top_stores, RS.TOP_STORES_SQL),
     "top_suppliers": (jobs.top_suppliers, RS.TOP_SUPPLIERS_SQL),
+    "product_sales_by_month": (jobs.product_sales_by_month, RS.PRODUCT_SALES_BY_MONTH_SQL),
+    "customer_segments": (jobs.customer_segments, RS.CUSTOMER_SEGMENTS_SQL),
     "rating_extremes": (jobs.rating_extremes, RS.RATING_EXTREMES_SQL),
     "most_reviewed_products": (jobs.most_reviewed_products, RS.MOST_REVIEWED_PRODUCTS_SQL),
     "report_revenue_reconciliation": (jobs.report_revenue_reconciliation, RS.REPORT_REVENUE_RECONCILIATION_SQL),
