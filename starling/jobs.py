@@ -10,6 +10,7 @@ session and input folder and reused.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from starling.plans import incremental as I
 from starling.plans import reports as R
 from starling.plans import warehouse as W
 from starling.session import at_once, located, modified, output_root, stage
+from starling.sinks.clients import deliver_reports
 from starling.sinks.files import read_written, write_table
 from starling.sinks.versions import commit, latest, new_run, publish, replace
 from starling.sources.files import read_extract_texts
@@ -372,6 +374,16 @@ def key_value_scoped_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(_publish_rows(spark, source_dir, "key_value_shared", after))
 
 
+def send_reports(spark: SparkSession, source_dir: str, clients: Mapping[str, Callable[[], object]], batch_size: int = 1000) -> None:
+    """Send the six reports to every store of ``clients``, which maps names to client factories.
+
+    See :func:`starling.sinks.clients.deliver_reports` for what a client must do.
+    """
+    records = _records(spark, source_dir)
+    for factory in clients.values():
+        deliver_reports(records, REPORT_NAMES, factory, batch_size)
+
+
 def export_record_lookup(spark: SparkSession, source_dir: str, record_id: str = "1") -> DataFrame:
     """Read record ``record_id`` of every report back from the wide-column tables as published last."""
     stored = _read_wide_column(spark, _current(spark, source_dir, "wide_column", _wide_column_export))

@@ -2,32 +2,72 @@
 
 The caller supplies a picklable factory that opens a client on the executor.
 The client gets ``write(batch)`` calls with lists of row dicts and a final
-``close()``. Spark may run a task twice, so the store must apply each record
-idempotently by its id (an upsert or MERGE, never a blind insert).
+``close()``. A send that breaks off is repeated with a new client, and Spark
+may run a task twice, so the store must apply each record idempotently by its
+id (an upsert or MERGE, never a blind insert).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
+from starling.session import stage
 
-def deliver(df: DataFrame, client_factory: Callable[[], object], batch_size: int = 1000) -> None:
-    """Send every row of ``df`` in batches of ``batch_size``, one client per partition."""
+ATTEMPTS = 3
+
+
+def deliver(df: DataFrame, client_factory: Callable[[], object], batch_size: int = 1000, attempts: int = ATTEMPTS) -> None:
+    """Send every row of ``df`` in batches of ``batch_size``, one client per partition.
+
+    A batch whose send fails is sent again, whole, up to ``attempts`` times in all.
+    """
 
     def send(rows: Iterable) -> None:
         client = client_factory()
+
+        def write(batch: list[dict]) -> None:
+            nonlocal client
+            for attempt in range(1, attempts + 1):
+                try:
+                    return client.write(batch)
+                except Exception:
+                    if attempt == attempts:
+                        raise
+                    client.close()
+                    client = client_factory()
+
         try:
             batch = []
             for row in rows:
                 batch.append(row.asDict())
                 if len(batch) >= batch_size:
-                    client.write(batch)
+                    write(batch)
                     batch = []
             if batch:
-                client.write(batch)
+                write(batch)
         finally:
             client.close()
 
     df.foreachPartition(send)
+
+
+def deliver_reports(
+    records: DataFrame, reports: Sequence[str], client_factory: Callable[[], object], batch_size: int = 1000
+) -> None:
+    """Replace each report's records in a store by ``records`` (``report, record_id, payload``).
+
+    Reports are sent one after another, so a batch never mixes them. The
+    client's ``clear(report)`` removes what the store still holds of a
+    report; this happens once, before its records are sent. The records are
+    written out first, so a repeated task sends exactly the same ones.
+    """
+    records = stage(records, "delivery")
+    for report in reports:
+        client = client_factory()
+        try:
+            client.clear(report)
+        finally:
+            client.close()
+        deliver(records.where(records["report"] == report), client_factory, batch_size)
