@@ -21,6 +21,7 @@ from starling.llm.jobs import write_and_read_tokens
 from starling.llm.mixing import mix_sources
 from starling.llm.near_duplicates import drop_near_duplicates
 from starling.llm.quality import fit_quality_model, score_quality
+from starling.llm.text import limit_batches
 from starling.session import stage
 from starling.sources.tables import read_table
 
@@ -29,6 +30,7 @@ LEAST_QUALITY = 0.5
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that score at least :data:`LEAST_QUALITY`."""
+    limit_batches(spark)
     model = fit_quality_model(docs, read_table(spark, source_dir, "labels"))
     scored = score_quality(docs, model, score_column="_quality")
     return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
@@ -36,11 +38,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
+    limit_batches(spark)
     found = find_benchmark_passages(docs, read_table(spark, source_dir, "benchmark"), keep=tuple(docs.columns))
     return found.where(F.size("items") == 0).select(*docs.columns)
 
@@ -52,6 +56,7 @@ def mix_to_equal_weights(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token files of the mixture; per document its place, length and checksum as read back."""
+    limit_batches(spark)
     return write_and_read_tokens(docs)
 
 

@@ -17,12 +17,18 @@ from starling.llm import privacy as P
 from starling.llm import quality as Q
 from starling.llm import repeats as R
 from starling.llm import token_files as T
+from starling.llm.text import limit_batches
 from starling.sources.tables import read_table
 
 
+def _texts(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
+    limit_batches(spark)
+    return read_table(spark, source_dir, name)
+
+
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark passages found in every document."""
-    documents, benchmark = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    documents, benchmark = _texts(spark, source_dir), read_table(spark, source_dir, "benchmark")
     return D.passage_report(D.find_benchmark_passages(documents, benchmark))
 
 
@@ -31,7 +37,7 @@ def token_files(spark: SparkSession, source_dir: str, tokenizer_file: str | None
 
     ``tokenizer_file`` defaults to the lower-casing word tokenizer in the folder ``TOKENIZER_DIR`` names.
     """
-    return write_and_read_tokens(read_table(spark, source_dir, "documents"), tokenizer_file)
+    return write_and_read_tokens(_texts(spark, source_dir), tokenizer_file)
 
 
 def write_and_read_tokens(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -43,23 +49,23 @@ def write_and_read_tokens(documents: DataFrame, tokenizer_file: str | None = Non
 
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every page as a WARC record, then read all records back."""
-    index = W.write_archives(read_table(spark, source_dir, "pages"))
+    index = W.write_archives(_texts(spark, source_dir, "pages"))
     return W.read_records(index).drop("payload")
 
 
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
-    return L.scan_licenses(read_table(spark, source_dir, "documents"))
+    return L.scan_licenses(_texts(spark, source_dir))
 
 
 def balanced_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents mixed so that every source has the same expected share; as many rows as before on average."""
-    return M.mix_sources(read_table(spark, source_dir, "documents"), copy_column="copy")
+    return M.mix_sources(_texts(spark, source_dir), copy_column="copy")
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality score of every document from a classifier fitted on the labels that are not held out."""
-    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    documents = _texts(spark, source_dir).select("doc_id", "text")
     model = Q.fit_quality_model(documents, read_table(spark, source_dir, "labels"))
     scored = Q.score_quality(documents, model)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
@@ -73,14 +79,14 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
-    return U.near_duplicate_classes(read_table(spark, source_dir, "documents"))
+    return U.near_duplicate_classes(_texts(spark, source_dir))
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier in the corpus."""
-    return R.repeat_report(R.find_repeats(read_table(spark, source_dir, "documents")))
+    return R.repeat_report(R.find_repeats(_texts(spark, source_dir)))
 
 
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document, and the words that give it away."""
-    return P.privacy_report(P.find_personal_data(read_table(spark, source_dir, "documents")))
+    return P.privacy_report(P.find_personal_data(_texts(spark, source_dir)))

@@ -9,18 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Text held by one block; numpy working arrays take about 40 times this.
 BLOCK_BYTES = 2 << 20
 
+BATCH_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Arrow batches of this session hold ``rows`` rows, unless it already has a limit of its own.
+
+    Spark's usual 10,000 rows are made for short values; as many documents fill
+    a worker's memory several times over.
+    """
+    if spark.conf.get(BATCH_ROWS_CONF) == "10000":
+        spark.conf.set(BATCH_ROWS_CONF, str(rows))
+
+
 def _word_bytes() -> np.ndarray:
     table = np.zeros(256, np.uint8)
     for low, high in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
@@ -43,21 +55,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
-    out = []
-    for base in (_FACTOR, inverse):
-        steps = np.full(n, base, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return out[0], out[1]
+_POWERS: list[np.ndarray] = []
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n of the hash factor and of its inverse, modulo 2**64."""
-    size = 1 << max(16, int(n).bit_length())
-    return _powers(size)
+    """Powers 0..n of the hash factor and of its inverse, modulo 2**64; a worker keeps the longest tables it has needed."""
+    if not _POWERS or len(_POWERS[0]) <= n:
+        inverse = np.uint64(pow(int(_FACTOR), -1, 1 << 64))
+        _POWERS.clear()
+        for base in (_FACTOR, inverse):
+            steps = np.full(n + n // 8 + 1, base, np.uint64)
+            steps[0] = 1
+            _POWERS.append(np.cumprod(steps, dtype=np.uint64))
+    return _POWERS[0], _POWERS[1]
 
 
 @dataclass
