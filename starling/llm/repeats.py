@@ -12,7 +12,11 @@ form a stretch, and stretches take the place of single strings:
    suffix array, refined by doubling as Larsson and Sadakane do, until strings
    are ordered by their first ``length`` bytes. Of equal strings all but the
    earliest repeat it.
-3. The repeated strings of each document are joined into spans.
+3. An anchor with very many differing stretches, such as the end of a passage
+   that a large part of the corpus shares, would fill a shard. Its strings are
+   compared one by one instead, by grouping their hashes, so no task holds them
+   together.
+4. The repeated strings of each document are joined into spans.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ LENGTH = 100
 ANCHOR_BYTES = 16
 # Text that one suffix array covers, but for stretches of a single anchor, which stay together.
 SHARD_BYTES = 4 << 20
+# Differing stretches of one anchor that are still compared in one shard.
+CROWDED = 20_000
 _PLACE_BITS = 24
 
 
@@ -239,7 +245,7 @@ def _compared(marked: DataFrame, shards: int, length: int) -> DataFrame:
                 rows += [
                     (m["code"] % shards, doc, m["start"], m["count"], data[m["start"] : m["start"] + m["count"] + length - 1])
                     for m in marks
-                    if m["code"] is not None
+                    if m["code"] is not None and not m["crowded"]
                 ]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
@@ -264,7 +270,39 @@ def _compared(marked: DataFrame, shards: int, length: int) -> DataFrame:
     return pieces.groupBy("shard").applyInArrow(sort, "doc bigint, start bigint, count int")
 
 
-def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
+# One random number for each byte value, for a second hash that is independent of the first.
+_BYTE_CODES = mix(np.arange(256, dtype=np.uint64) + np.uint64(0x5851F42D4C957F2D))
+
+
+def _singly_compared(marked: DataFrame, length: int) -> DataFrame:
+    """Repeated strings among the stretches of crowded anchors, found by hashes of 128 bits: ``doc, start, count``."""
+
+    def cut(batches):
+        for batch in batches:
+            parts = [np.zeros((4, 0), np.int64)]
+            for doc, text, marks in zip(*(batch.column(c).to_pylist() for c in ("doc", "text", "marks")), strict=True):
+                runs = [np.arange(m["start"], m["start"] + m["count"]) for m in marks if m["crowded"]]
+                if runs:
+                    data, start = np.frombuffer(text.encode(), np.uint8), np.concatenate(runs)
+                    up, down = powers(len(data) + 1)
+                    codes = []
+                    for values in (data.astype(np.uint64) + np.uint64(1), _BYTE_CODES[data]):
+                        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(data)], dtype=np.uint64)])
+                        codes.append(mix((sums[start + length] - sums[start]) * down[start]).view(np.int64))
+                    parts.append(np.stack([*codes, np.full(len(start), doc), start]))
+            rows = np.concatenate(parts, axis=1)
+            for i in range(0, rows.shape[1], 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in rows], names=["h1", "h2", "doc", "start"])
+
+    some = marked.where(F.exists("marks", lambda m: m["crowded"])).select("doc", "text", "marks")
+    strings = some.mapInArrow(cut, "h1 bigint, h2 bigint, doc bigint, start bigint")
+    place = F.struct("doc", "start")
+    first = strings.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = strings.join(first, ["h1", "h2"]).where(place != F.col("first"))
+    return again.select("doc", "start", F.lit(1).alias("count"))
+
+
+def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """Per document row: its id, ``n_bytes``, ``spans`` and ``kept_sha256``.
 
     ``spans`` are the ``(start, end)`` byte ranges, end exclusive, apart and in
@@ -277,19 +315,23 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     if rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or id is null").isEmpty():
-        return _find(rows.select(F.col("id").cast("bigint").alias("doc"), "text"), length).withColumnRenamed("doc", id_column)
+        return _find(rows.select(F.col("id").cast("bigint").alias("doc"), "text"), length, crowded).withColumnRenamed("doc", id_column)
     rows = rows.withColumn("code", F.xxhash64("text"))
     known = number_rows(rows.select("id", "code").distinct(), [asc("id", nulls_first=True), asc("code")], "doc")
     known = known.select(F.col("id").alias("_id"), F.col("code").alias("_code"), "doc")
     numbered = stage(rows.join(known, rows["id"].eqNullSafe(known["_id"]) & (rows["code"] == known["_code"])).select("doc", "id", "text"), "numbered")
-    found = _find(numbered.select("doc", "text").dropDuplicates(["doc"]), length)
+    found = _find(numbered.select("doc", "text").dropDuplicates(["doc"]), length, crowded)
     return numbered.select("doc", F.col("id").alias(id_column)).join(found, "doc").drop("doc")
 
 
-def _find(texts: DataFrame, length: int) -> DataFrame:
+def _find(texts: DataFrame, length: int, crowded: int) -> DataFrame:
     marks = _marks(_stretches(texts, length))
-    size = marks.where("code is not null").agg(F.sum(F.col("count") + length)).first()[0] or 0
-    gathered = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "code")).alias("marks"))
+    compared = marks.where("code is not null")
+    size = compared.agg(F.sum(F.col("count") + length)).first()[0] or 0
+    full = compared.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("code", F.lit(True).alias("crowded"))
+    told = compared.join(stage(full, "crowded"), "code", "left").select(*marks.columns, F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    marks = marks.where("code is null").withColumn("crowded", F.lit(False)).unionByName(told)
+    gathered = marks.groupBy("doc").agg(F.collect_list(F.struct("start", "count", "code", "crowded")).alias("marks"))
     data = F.col("text").cast("binary")
     joined = texts.join(gathered, "doc", "left").select(
         "doc",
@@ -301,7 +343,7 @@ def _find(texts: DataFrame, length: int) -> DataFrame:
     # A text is written out only if something in it may go.
     joined = stage(joined, "marked")
     marked = joined.where("marks is not null")
-    more = _compared(marked, max(1, -(-size // SHARD_BYTES)), length)
+    more = _compared(marked, max(1, -(-size // SHARD_BYTES)), length).unionByName(_singly_compared(marked, length))
     more = more.groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("more"))
     spans = "array<struct<start:bigint,end:bigint>>"
 

@@ -43,11 +43,11 @@ def invented(seed):
     return list(zip(ids, docs))
 
 
-@pytest.mark.parametrize("length", [100, 40])
-def test_equals_plain_search(spark, length):
+@pytest.mark.parametrize("length,crowded", [(100, 20_000), (40, 20_000), (100, 3), (40, 0)])
+def test_equals_plain_search(spark, length, crowded):
     docs = invented(length)
     table = spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 as doc", "2 as spans").repartition(5)
-    assert rows(repeat_report(find_repeats(table, length=length))) == expected(docs, length)
+    assert rows(repeat_report(find_repeats(table, length=length, crowded=crowded))) == expected(docs, length)
 
 
 def test_groups_of_stretches_may_span_batches(spark):
