@@ -8,6 +8,11 @@ that the value itself carries. The share is 1 if the word occurs only where
 the value does, and near 0 for everyday words. In documents that hold the
 value, words above one threshold are to be removed, those above a lower one to
 be replaced by something more general.
+
+Most values stand in one text only, where chance alone brings rare words
+together with them. So how often a word comes with the value is estimated with
+a pseudo-count: the fewer texts hold both, the closer the estimate stays to
+what chance would give. No value is too rare to be judged.
 """
 
 from __future__ import annotations
@@ -26,8 +31,8 @@ from starling.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "removed", "general")
 REMOVE, GENERALISE = 0.95, 0.85
-# Different texts that must hold a word together with a value before the corpus says anything about the two.
-LEAST_TEXTS = 3
+# Texts with a word, added to those counted, that hold a value no more often than any text does.
+PRIOR_TEXTS = 1.0
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
@@ -174,24 +179,26 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("documents").alias("documents"))
 
 
-def _revealing(found: DataFrame, texts: DataFrame, remove: float, generalise: float, least_texts: int) -> DataFrame:
+def _revealing(found: DataFrame, texts: DataFrame, remove: float, generalise: float, prior_texts: float) -> DataFrame:
     """``code, revealed``: for the texts concerned, the words that give a value away, each with its kind of span."""
     holding = found.where(F.size("held") > 0)
     # Equal texts count as documents, but only once as evidence.
     copies = holding.groupBy("code").agg(F.count(F.lit(1)).alias("copies"))
     once = holding.select("code", "held", F.array_distinct("words").alias("words")).dropDuplicates(["code"]).join(copies, "code")
     values = once.select("code", "copies", F.explode("held").alias("value"))
-    common = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("with_value"))
-    common = stage(common.where(F.col("texts") >= least_texts), "common-values")
-    held = values.join(common, "value").select("code", "value", "with_value")
-    both = held.join(once.select("code", "copies", "words"), "code").select("value", "with_value", "copies", F.explode("words").alias("word"))
-    both = both.groupBy("value", "with_value", "word").agg(F.sum("copies").alias("with_both"), F.count(F.lit(1)).alias("texts"))
-    both = both.where(F.col("texts") >= least_texts).join(word_counts(texts), "word")
-    information = F.log(F.lit(float(max(found.count(), 2))) / F.col("with_value"))
-    share = F.when(information > 0, 1 + F.log(F.col("with_both") / F.col("documents")) / information)
+    # Values of the same texts have the same counts with every word, so they are judged as one, named by these texts.
+    alike = values.groupBy("value").agg(F.bit_xor("code").alias("texts"), F.sum("copies").alias("with_value"))
+    held = stage(values.join(alike, "value").select("code", "texts", "with_value").distinct(), "held-values")
+    both = held.join(once.select("code", "copies", "words"), "code").select("texts", "with_value", "copies", F.explode("words").alias("word"))
+    both = both.groupBy("texts", "with_value", "word").agg(F.sum("copies").alias("with_both"), F.count(F.lit(1)).alias("evidence"))
+    both = both.join(word_counts(texts), "word")
+    chance = F.col("with_value") / F.lit(float(max(found.count(), 2)))
+    seen = F.col("evidence") * F.col("documents") / F.col("with_both")
+    likely = (F.col("evidence") + prior_texts * chance) / (seen + prior_texts)
+    share = F.when(chance < 1, 1 - F.log(likely) / F.log(chance))
     kind = F.when(share >= remove, KINDS.index("removed")).when(share >= generalise, KINDS.index("general"))
-    telling = both.select("value", "word", kind.alias("kind")).where("kind is not null")
-    return held.join(telling, "value").groupBy("code").agg(F.collect_set(F.struct("word", "kind")).alias("revealed"))
+    telling = both.select("texts", "word", kind.alias("kind")).where("kind is not null")
+    return held.join(telling, "texts").groupBy("code").agg(F.collect_set(F.struct("word", "kind")).alias("revealed"))
 
 
 def find_personal_data(
@@ -200,19 +207,20 @@ def find_personal_data(
     text_column: str = "text",
     remove: float = REMOVE,
     generalise: float = GENERALISE,
-    least_texts: int = LEAST_TEXTS,
+    prior_texts: float = PRIOR_TEXTS,
 ) -> DataFrame:
     """Per document row: its id and ``spans``, structs of ``kind, start, end`` in characters, by kind and start.
 
     Kinds are places in :data:`KINDS`. Spans of the last two kinds are words
     that reveal a value of the same document; they never touch a value's own
-    span. A null text is empty, repeated rows give repeated results, and other
+    span. ``prior_texts`` is the weight of chance against the texts counted.
+    A null text is empty, repeated rows give repeated results, and other
     columns are not read.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("code"))
     found = stage(_found(texts), "personal-data")
-    revealing = _revealing(found, texts, remove, generalise, least_texts)
+    revealing = _revealing(found, texts, remove, generalise, prior_texts)
 
     def add(batches):
         for batch in batches:

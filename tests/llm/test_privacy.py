@@ -46,6 +46,24 @@ def test_long_runs_take_linear_time():
         P.personal_data(unit * 300_000)
 
 
+def revealed(with_both, documents, with_value, n):
+    """The kind of a word by its counts, with one more text that holds the value by chance."""
+    chance = with_value / n
+    share = 1 - math.log((with_both + chance) / (documents + 1)) / math.log(chance)
+    return P.KINDS.index("removed") if share >= P.REMOVE else P.KINDS.index("general") if share >= P.GENERALISE else None
+
+
+def test_values_of_a_single_text_are_judged(spark):
+    common = "the old house by the river was sold in spring".split()
+    docs = [(i, f"{' '.join(common)} Name{i} person{i}@mail.example +49 30 {100000 + i} {common[i % 9]}") for i in range(300)]
+    # Copies of one text are no more evidence than the text itself.
+    docs += [(1000 + i, "the river Copyname copied@mail.example") for i in range(3)]
+    rows = {r.doc_id: r.spans for r in P.find_personal_data(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    for doc_id, text in docs:
+        words = [(s.kind, text[s.start : s.end]) for s in rows[doc_id] if s.kind >= 4]
+        assert words == [(P.KINDS.index("general"), "Copyname" if doc_id >= 1000 else f"Name{doc_id}")]
+
+
 def test_report_and_revealing_words(spark):
     rng = random.Random(4)
     common = [f"w{i}" for i in range(300)]
@@ -62,13 +80,14 @@ def test_report_and_revealing_words(spark):
     found = P.find_personal_data(table)
     rows = {(r.doc_id, tuple(map(tuple, r.spans))) for r in found.collect()}
     # The value is in 5 documents, the word in these and in 2 more.
-    share = 1 + math.log(5 / 7) / math.log(len(docs) / 5)
-    kind = P.KINDS.index("removed" if share >= P.REMOVE else "general")
+    kind = revealed(5, 7, 5, len(docs))
     for doc_id, text in docs:
         want = plain(text or "")
         if doc_id is not None and doc_id < 5:
             at = text.index("Zanzibar")
             want.append((kind, at, at + 8))
+        if doc_id == 1000:
+            want += [(revealed(1, 1, 1, len(docs)), text.index(w), text.index(w) + len(w)) for w in ("once", "secretword")]
         assert (doc_id, tuple(want)) in rows
     assert found.count() == len(docs)
     report = {r.doc_id: r for r in P.privacy_report(found).collect()}
