@@ -43,8 +43,8 @@ class Encoder:
     """Encodes texts, optionally word by word with remembered words.
 
     ``by_word`` gives the same ids far sooner, but only for tokenizers that
-    drop white space, ignore the case of A-Z, always part letters from the
-    punctuation after them, and never join what stands on both sides of a
+    drop white space, ignore the case of A-Z outside their added tokens, always
+    part ASCII letters from the punctuation after them, and never join what stands on both sides of a
     space or line break.
     """
 
@@ -54,6 +54,8 @@ class Encoder:
         self.tokenizer, self.end_id, self.by_word = Tokenizer.from_str(model), end_id, by_word
         # A piece never holds a space, so a single space can stand for the end of a document.
         self.place = {" ": 0}
+        # Added tokens such as an end mark count in their own case only.
+        self.exact = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pool = np.full(1, end_id, np.uint32)
         self.at, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
 
@@ -66,7 +68,9 @@ class Encoder:
         pieces: list[str] = []
         last = []
         for text in texts:
-            text = text.lower() if text.isascii() else text
+            if text.isascii():
+                lower = text.lower()
+                text = text if any(t in lower for t in self.exact) else lower
             pieces += text.replace("\n", " ").split(" ")
             pieces.append(" ")
             last.append(len(pieces))
@@ -84,11 +88,12 @@ class Encoder:
 
     def _learn(self, pieces: set[str]) -> list[str]:
         """Remember the ids of new pieces; return all strings that were added."""
-        marked = {p: p[:-1] for p in pieces if p[-1:] in (".", ",") and p[:-1].isalpha()}
+        # Other letters may end in a combining mark once they are normalised, which joins the mark that follows.
+        marked = {p: p[:-1] for p in pieces if p[-1:] in (".", ",") and p.isascii() and p[:-1].isalpha()}
         plain = pieces.difference(marked).union(marked.values(), (".", ",")).difference(self.place)
         added = self._add(sorted(plain))
         if marked:
-            # Letters and the mark after them are encoded apart, so their ids only need joining.
+            # ASCII letters and the mark after them are encoded apart, so their ids only need joining.
             first = np.fromiter((self.place[p] for p in marked.values()), np.int64, len(marked))
             mark = np.fromiter((self.place[p[-1]] for p in marked), np.int64, len(marked))
             parts = np.stack([first, mark], axis=1).ravel()

@@ -46,6 +46,15 @@ def test_round_trip_of_odd_texts(spark):
     assert write_and_read_tokens(docs.limit(0), MODEL).count() == 0
 
 
+def test_word_by_word_equals_whole_texts():
+    texts = ["ŞİRKETİ.", "ŞİRKETİ, İ.", "तरफ़, तरफ़.", "<|ENDOFTEXT|>", "A<|EndOfText|>. B", "<|endoftext|> End.", "Plain, words.", "straße. ÉTÉ,"]
+    with open(MODEL, encoding="utf-8") as f:
+        encoder = T.Encoder(f.read(), 1, by_word=True)
+    ids, counts = encoder.encode(texts)
+    for text, found in zip(texts, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+        assert found.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_round_trip_of_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
     assert rows(write_and_read_tokens(docs, MODEL)) == expected([(r.doc_id, r.text) for r in docs.collect()])
