@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.operators.components import connected_components
@@ -198,13 +198,32 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """All columns of the document with the smallest id of each class; rows with a null id all stay.
+    """All columns of one row of each class of near duplicates: the one with the smallest id.
 
-    Rows that share an id stay or go together.
+    Null ids come last, and a hash of all columns decides between equal ids.
+    Only texts make rows alike: different texts that share an id all stay.
     """
-    classes = near_duplicate_classes(documents.select(id_column, text_column), id_column, text_column, similarity)
-    gone = classes.where(F.col("class_id") != F.col(id_column)).select(F.col(id_column).alias("_gone")).distinct()
-    return documents.join(gone, documents[id_column] == gone["_gone"], "left_anti")
+    keyed = documents.withColumn("_row", _row_hash(documents))
+    rows = stage(keyed.groupBy("_row").agg(F.first(id_column).alias("_id"), F.count(F.lit(1)).alias("_n")), "row-ids")
+    classes = near_duplicate_classes(keyed.select("_row", text_column), "_row", text_column, similarity).distinct()
+    others = classes.where(F.col("class_id") != F.col("_row"))
+    members = stage(others.unionByName(others.select(F.col("class_id").alias("_row"), "class_id").distinct()), "class-members")
+    order = F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"), F.col("_row").alias("row"))
+    kept = members.join(rows, "_row").groupBy("class_id").agg(F.min(order)["row"].alias("_kept"))
+    gone = stage(members.join(kept, "class_id").where("_row <> _kept").select("_row"), "near-duplicates")
+    left = keyed.join(gone, "_row", "left_anti")
+    repeated = rows.where("_n > 1").select("_row")
+    if not repeated.isEmpty():
+        # Rows that are equal in all columns can't be told apart by a key, so one of each is taken.
+        once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+        left = left.join(repeated, "_row", "left_anti").unionByName(once)
+    return left.select(*documents.columns)
+
+
+def _row_hash(documents: DataFrame) -> Column:
+    """A hash of all columns; nulls count with their place, and maps, which have no hash, as JSON."""
+    values = [F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in documents.schema]
+    return F.xxhash64(*values, *[F.col(name).isNull() for name in documents.columns])
 
 
 def _verified(rows: DataFrame, candidates: DataFrame, similarity: float, block_documents: int) -> DataFrame:

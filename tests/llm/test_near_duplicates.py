@@ -67,6 +67,21 @@ def test_null_ids_and_empty_tables(spark):
     assert D.near_duplicate_classes(table.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays(spark):
+    long = " ".join(f"w{i}" for i in range(200))
+    load = [(1, "first text", "a"), (2, "second text", None), (5, long, "a"), (4, long + " more", "b")]
+    docs = load * 2 + [(None, "no id", "a"), (None, "no id", "a"), (None, "no id", "b"), (None, "another", "a"), (None, "first text", "c")]
+    docs += [(7, "same id", "a"), (7, "same id", "b"), (7, "with other text", "a")]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
+    left = D.drop_near_duplicates(table)
+    assert left.columns == table.columns
+    found = sorted(((r.doc_id, r.text) for r in left.collect()), key=repr)
+    want = [(1, "first text"), (2, "second text"), (4, long + " more"), (None, "no id"), (None, "another"), (7, "same id"), (7, "with other text")]
+    assert found == sorted(want, key=repr)
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(map(tuple, D.drop_near_duplicates(table.repartition(5)).collect()), key=repr)
+    assert D.drop_near_duplicates(table.limit(0)).count() == 0
+
+
 def test_registers_agree_as_often_as_texts_are_similar():
     rng, texts = random.Random(5), []
     for _ in range(300):
