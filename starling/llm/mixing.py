@@ -68,6 +68,7 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     copy_column: str | None = None,
+    text_column: str = "text",
 ) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights, in a global random order.
 
@@ -76,21 +77,24 @@ def mix_sources(
     equal weight. Null is a source like any other. ``size`` is the expected
     number of rows of the result, by default that of ``documents``. All columns
     are kept; ``copy_column`` names an optional column that numbers the copies
-    of a row from 1. Equal ids draw equal counts, so repeated rows are repeated
-    alike. An empty table, or weights that are all 0, give an empty result.
+    of a row from 1. Each document draws by its id and, if there is a
+    ``text_column``, its text: different texts with a null or shared id draw
+    apart, and repeated rows are repeated alike. An empty table, or weights that are all 0, give an empty result.
     """
     rates = repetition_rates(documents, weights, source_column, size)
-    rated = documents.join(rates, F.col(source_column).eqNullSafe(F.col("_source")))
+    # Hashed before the join, each text is read once and not for every number drawn.
+    text = F.xxhash64(text_column) if text_column in documents.columns else F.lit(0).cast("bigint")
+    rated = documents.withColumn("_text_hash", text).join(rates, F.col(source_column).eqNullSafe(F.col("_source")))
 
     def part(number: Column) -> Column:
-        drawn = hashed_uniform(seed, F.col(id_column), number)
+        drawn = hashed_uniform(seed, F.col(id_column), F.col("_text_hash"), number)
         return F.size(F.filter("_thresholds", lambda t: t <= drawn))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda n, k: n + part(k))
     drawn = rated.withColumn("_count", count).where("_count > 0")
     copies = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
     # Rows go to partitions, and to places in them, by a hash that no order of the input shows in.
-    key = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_copy"), F.col(source_column))
+    key = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_text_hash"), F.col("_copy"), F.col(source_column))
     shuffled = copies.withColumn("_key", key).repartition("_key").sortWithinPartitions("_key")
     named = [F.col("_copy").alias(copy_column)] if copy_column else []
     return shuffled.select(*documents.columns, *named)

@@ -46,6 +46,15 @@ def test_draws_repeat_and_seeds_differ(spark):
     assert first != rows(mix_sources(docs, seed=5, copy_column="copy"))
 
 
+def test_documents_without_an_id_of_their_own_draw_apart(spark):
+    for doc_id in (None, 5):
+        docs = corpus(spark, 6000).withColumn("doc_id", F.lit(doc_id).cast("bigint")).withColumn("source", F.lit("s"))
+        counts = Counter(r["count"] for r in mix_sources(docs).groupBy("text").count().collect())
+        assert abs(sum(counts.values()) / 6000 - (1 - math.exp(-1))) < 0.04 and len(counts) > 3
+        places = [int(r.text[1:]) for r in mix_sources(docs).collect()]
+        assert abs(sum(a < b for a, b in zip(places, places[1:])) / len(places) - 0.5) < 0.06
+
+
 def test_order_is_shuffled(spark):
     ids = [r.doc_id for r in mix_sources(corpus(spark, 3000)).select("doc_id").collect()]
     rising = sum(a < b for a, b in zip(ids, ids[1:]))
