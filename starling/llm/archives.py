@@ -30,17 +30,23 @@ GAP_BYTES = 64 << 10
 WARC_DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id bigint, address string, offset bigint, length bigint, url string, payload_digest string"
-# The upper half of every record id; the lower half is the page's id.
+# The upper half of the record ids of pages with an id; the lower half is the page's id.
 _RECORD_SPACE = uuid.uuid5(uuid.NAMESPACE_URL, "starling:page").int >> 64 << 64
 
 
-def record_id(page_id: int) -> str:
+def record_id(page_id: int | None, url: str | None, payload_digest: str) -> str:
+    """The record id of a page; one without an id of its own is named by its URL and payload."""
+    if page_id is None:
+        return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'starling:page:{payload_digest}:{url or ""}')}>"
     return f"<urn:uuid:{uuid.UUID(int=_RECORD_SPACE | page_id % (1 << 64))}>"
 
 
-def page_of(record: str) -> int:
-    """The page behind a record id made by :func:`record_id`."""
-    low = uuid.UUID(record.strip("<>").removeprefix("urn:uuid:")).int % (1 << 64)
+def page_of(record: str) -> int | None:
+    """The page behind a record id made by :func:`record_id`; null if the page has no id."""
+    whole = uuid.UUID(record.strip("<>").removeprefix("urn:uuid:")).int
+    if whole >> 64 << 64 != _RECORD_SPACE:
+        return None
+    low = whole % (1 << 64)
     return low - (1 << 64) if low >> 63 else low
 
 
@@ -48,8 +54,8 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One record, compressed. A revisit keeps the HTTP header but not the payload."""
+def warc_record(record: str, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
+    """One record with the given id, compressed; ``refers_to`` is the id of the record it repeats. A revisit keeps the HTTP header but not the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
@@ -57,14 +63,14 @@ def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: {record_id(page_id)}",
+        f"WARC-Record-ID: {record}",
         f"WARC-Date: {WARC_DATE}",
         f"WARC-Target-URI: {uri}",
         f"WARC-Payload-Digest: sha1:{digest(payload)}",
         "Content-Type: application/http;msgtype=response",
     ]
     if revisit:
-        head += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {record_id(refers_to)}"]
+        head += [f"WARC-Profile: {PROFILE}", f"WARC-Refers-To: {refers_to}"]
     head.append(f"Content-Length: {len(block)}")
     press = zlib.compressobj(4, zlib.DEFLATED, 31)
     return press.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + press.flush()
@@ -93,10 +99,11 @@ def write_archives(
     """Write a record per page and return the index with the columns of :data:`INDEX`.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one
-    with the smallest id is a response and the others are revisits of it. A
-    null payload is empty, a null URL is written as an empty one, and rows
-    without an id are refused. A page that appears twice gets two records; if
-    its id is the smallest, both are responses. Other columns are not read.
+    with the smallest id is a response and the others are revisits of it. Pages
+    with a null id come after all others, by URL, and keep their null id in the
+    index. A null payload is empty, and a null URL is written as an empty one.
+    A page that appears twice gets two records; if it is the first, both are
+    responses. Other columns are not read.
     """
     spark = pages.sparkSession
     folder = new_folder(spark, "archives")
@@ -110,11 +117,10 @@ def write_archives(
     repeated = (
         rows.where(F.length("payload") >= least_bytes)
         .groupBy(key.alias("_key"))
-        .agg(F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_copies"))
+        .agg(F.min("page_id").alias("_first"), F.min(F.coalesce("url", F.lit(""))).alias("_first_url"), F.count(F.lit(1)).alias("_copies"))
         .where("_copies > 1")
     )
     known = rows.withColumn("_key", F.when(F.length("payload") >= least_bytes, key)).join(repeated, "_key", "left")
-    refers_to = F.when(F.col("_first") != F.col("page_id"), F.col("_first"))
 
     def write(batches):
         address = out = None
@@ -122,13 +128,15 @@ def write_archives(
         for batch in batches:
             index = []
             for row in batch.to_pylist():
-                if row["page_id"] is None:
-                    raise ValueError("a page without an id can't be archived")
                 if out is None:
                     address, out = create(folder, ".warc.gz")
-                record = warc_record(row["page_id"], row["url"], row["payload"], row["refers_to"])
+                name = digest(row["payload"])
+                own = record_id(row["page_id"], row["url"], name)
+                # The URL only names the first page if no page with this payload has an id.
+                first = record_id(row["_first"], row["_first_url"], name) if row["_copies"] else own
+                record = warc_record(own, row["url"], row["payload"], first if first != own else None)
                 out.write(record)
-                index.append((row["page_id"], address, at, len(record), row["url"], digest(row["payload"])))
+                index.append((row["page_id"], address, at, len(record), row["url"], name))
                 at += len(record)
             names = ["page_id", "address", "offset", "length", "url", "payload_digest"]
             types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()]
@@ -137,7 +145,7 @@ def write_archives(
         if out:
             out.close()
 
-    return stage(known.select("page_id", "url", "payload", refers_to.alias("refers_to")).mapInArrow(write, INDEX), "archive-index")
+    return stage(known.select("page_id", "url", "payload", "_first", "_first_url", "_copies").mapInArrow(write, INDEX), "archive-index")
 
 
 def coalesced_ranges(index: DataFrame, read_bytes: int = READ_BYTES, gap_bytes: int = GAP_BYTES) -> DataFrame:
@@ -164,7 +172,7 @@ def read_records(index: DataFrame) -> DataFrame:
 
     Columns: ``page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload``;
     size and digest are those of the full payload, also for a revisit, whose
-    own payload is null. A response whose payload does not match its digest
+    own payload is null. A revisit of a page without an id has a null ``refers_to``. A response whose payload does not match its digest
     fails the job.
     """
     schema = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"

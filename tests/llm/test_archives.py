@@ -68,6 +68,17 @@ def test_files_are_ordinary_gzip_and_ranges_join(spark, data_dir):
     assert rows(W.read_records(index)) == expected([(r.page_id, r.url, r.html) for r in pages.collect()])
 
 
-def test_pages_without_an_id_are_refused(spark):
-    with pytest.raises(Exception, match="without an id"):
-        W.write_archives(spark.createDataFrame([(None, "u", "x")], "page_id bigint, url string, html string"))
+def test_pages_without_an_id_are_archived(spark):
+    pages = [(None, "u", "x"), (4, "v", "x"), (None, "b", "y"), (None, "a", "y"), (None, "a", "y"), (None, None, "z"), (5, "w", "only")]
+    index = W.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"))
+    assert sorted(((r.page_id, r.url) for r in index.collect()), key=repr) == sorted(((p, u) for p, u, _ in pages), key=repr)
+    found = [(r.page_id, r.url, r.record_type, r.refers_to, r.payload and bytes(r.payload)) for r in W.read_records(index).collect()]
+    want = [(None, "u", "revisit", 4, None), (4, "v", "response", None, b"x"), (None, "b", "revisit", None, None)]
+    want += [(None, "a", "response", None, b"y")] * 2 + [(None, "", "response", None, b"z"), (5, "w", "response", None, b"only")]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    # A revisit names the record it repeats, also where that page has no id.
+    records = {}
+    for r in index.where("url in ('a', 'b')").collect():
+        with open_file(r.address) as f:
+            records[r.url] = W.parse_record(f.read_at(r.length, r.offset))[0]
+    assert records["b"]["warc-refers-to"] == records["a"]["warc-record-id"] != records["b"]["warc-record-id"]
