@@ -1,7 +1,10 @@
 """License scan: fixed phrases, and an exact set-similarity join of text blocks with license notices.
 
-A block is one line of a document. A notice matches a block that holds at
-least ``containment`` of the notice's distinct words. The join orders words by
+A block is one line of a document, or as many consecutive words as the longest
+notice has, whatever line breaks lie between them; so a wrapped notice is found
+like one on a line of its own. A notice matches a block that holds at least
+``containment`` of the notice's distinct words. Only documents that hold that
+many of them anywhere are cut into blocks. The join orders words by
 how many blocks hold them, rarest first, and uses three filters, none of which
 loses a match:
 
@@ -22,6 +25,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +34,7 @@ from starling.session import stage
 
 LETTER = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+LETTERS = "[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Phrases that count wherever their words follow each other, with their labels.
@@ -56,7 +61,7 @@ CONTAINMENT = 0.85
 
 def notice_words(text: str) -> list[str]:
     """Distinct lower-cased words of a notice."""
-    return sorted(set(re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))))
+    return sorted(set(re.findall(LETTERS, re.sub("[A-Z]", lambda m: m[0].lower(), text))))
 
 
 def phrase_pattern(phrases: Sequence[str]) -> str:
@@ -66,15 +71,30 @@ def phrase_pattern(phrases: Sequence[str]) -> str:
 
 
 def _notice_blocks(rows: DataFrame, notices: Mapping[str, Sequence[str]], containment: float) -> DataFrame:
-    """Per document key: the labels of notices that one of its lines contains, and the best containment."""
+    """Per document key: the labels of notices that one of its blocks contains, and the best containment."""
     sets = [(label, notice_words(text)) for label, texts in sorted(notices.items()) for text in texts]
     known = sorted({w for _, words in sets for w in words})
-    line = F.explode(F.split(F.translate("_text", UPPER, LOWER), "\n"))
-    # A line is kept as the notice words it holds: no other word can add to a match.
-    held = F.array_intersect(F.split("line", BETWEEN), F.array(*map(F.lit, known)))
+    listed = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
+    # A block is kept as the notice words it holds: no other word can add to a match.
+    held = lambda words: F.array_intersect(words, listed(known))
     least = min((math.ceil(containment * len(words)) for _, words in sets), default=1)
-    blocks = rows.select("_id", "_hash", line.alias("line")).select("_id", "_hash", held.alias("words"))
-    blocks = stage(blocks.where(F.size("words") >= least), "license-blocks")
+
+    def may_match(words: Column) -> Column:
+        """Whether enough words of some notice are among the words; the one-element array has them computed once."""
+        enough = [F.size(F.array_intersect(words, listed(w))) >= math.ceil(containment * len(w)) for _, w in sets]
+        return reduce(Column.__or__, enough, F.lit(False))
+
+    lower = F.translate("_text", UPPER, LOWER)
+    texts = rows.where(F.exists(F.array(held(F.split(lower, BETWEEN))), may_match)).select("_id", "_hash", lower.alias("text"))
+    lines = texts.select("_id", "_hash", F.explode(F.split("text", "\n")).alias("line")).select("_id", "_hash", held(F.split("line", BETWEEN)).alias("words"))
+    # Stretches of twice the width start one width apart, so each window lies whole in one of them.
+    width = max((len(re.findall(LETTERS, text)) for texts_ in notices.values() for text in texts_), default=1)
+    cut = lambda words: F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / width).cast("int")), lambda k: F.slice(words, k * width + 1, 2 * width))
+    stretches = texts.select("_id", "_hash", F.explode(F.flatten(F.transform(F.array(F.split("text", BETWEEN)), cut))).alias("stretch"))
+    stretches = stretches.where(F.exists(F.array(held("stretch")), may_match))
+    windows = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.array_sort(held(F.slice("stretch", i, width))))
+    windows = stretches.select("_id", "_hash", F.explode(F.array_distinct(windows)).alias("words"))
+    blocks = stage(lines.unionByName(windows).where(F.size("words") >= least), "license-blocks")
     # One row per word of the notices, however large the corpus is.
     counts = {r.word: r.n for r in blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}

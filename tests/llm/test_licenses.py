@@ -22,8 +22,9 @@ def expected(docs, phrases=PHRASES, notices=NOTICES, containment=0.85):
             at = [i for i in range(len(have)) if have[i : i + len(p)] == p]
             places += at
             base |= {label} if at else set()
-        for line in (text or "").split("\n"):
-            held = set(words(line))
+        width = max(len(words(t)) for texts in notices.values() for t in texts)
+        windows = [have[i : i + width] for i in range(len(have))]
+        for held in [set(words(line)) for line in (text or "").split("\n")] + list(map(set, windows)):
             for label, texts in notices.items():
                 for t in texts:
                     share = len(held & set(notice_words(t))) / len(notice_words(t))
@@ -57,6 +58,27 @@ DOCS = [
 ]
 
 
+WRAPPED = [
+    (
+        1,
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n"
+        "# License, v. 2.0. If a copy of the MPL was not distributed with this\n# file, You can obtain one.",
+    ),
+    (
+        2,
+        "word " * 50 + "\nRedistribution and use in source and binary forms, with or without\n"
+        "modification, are permitted provided that the following conditions are\nmet:\n" + "word " * 50,
+    ),
+    (3, "Redistribution and use in source and binary\n" + "word " * 30 + "\nare permitted provided that the following conditions are met"),
+]
+
+
+def test_notices_wrapped_over_lines(spark):
+    found = scan_licenses(spark.createDataFrame(WRAPPED, "doc_id bigint, text string"))
+    assert {r.doc_id: (r.labels, r.score) for r in found.collect()} == {1: ("mpl-2.0", 1.0), 2: ("bsd", 1.0), 3: ("", 0.0)}
+    assert rows(found) == expected(WRAPPED)
+
+
 def test_equals_plain_search(spark):
     docs = spark.createDataFrame(DOCS, "doc_id bigint, text string").selectExpr("*", "'x' as labels", "1 as line")
     assert rows(scan_licenses(docs)) == expected(DOCS)
