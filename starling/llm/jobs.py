@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import licenses as L
+from starling.llm import manifest as S
 from starling.llm import mixing as M
 from starling.llm import near_duplicates as U
 from starling.llm import neighbours as N
@@ -90,3 +92,22 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document, and the words that give it away."""
     return P.privacy_report(P.find_personal_data(_texts(spark, source_dir)))
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check every document against the manifest of the table, after every fifth text has been tampered with.
+
+    Tampering lower-cases A-Z; texts without capitals stay as they were and still pass.
+    """
+    documents = _texts(spark, source_dir).select(*MANIFEST_COLUMNS)
+    touched = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    text = F.when(touched, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    received = documents.withColumn("received", S.row_digest(*MANIFEST_COLUMNS[:-1], text))
+    manifest = S.build_manifest(received, S.row_digest(*MANIFEST_COLUMNS), keep=("received",))
+    folded = manifest.withColumn("folded_root", S.fold_proof(F.col("received"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", S.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
