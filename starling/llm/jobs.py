@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starling.llm import archives as W
 from starling.llm import decontamination as D
+from starling.llm import inner_products as I
 from starling.llm import licenses as L
 from starling.llm import manifest as S
 from starling.llm import mixing as M
@@ -79,6 +80,11 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def largest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty embeddings with the largest inner product for every twentieth one, in steps of 1/64."""
+    return I.largest_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return U.near_duplicate_classes(_texts(spark, source_dir))
