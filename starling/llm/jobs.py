@@ -8,6 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starling.llm import alignment as A
 from starling.llm import archives as W
 from starling.llm import decontamination as D
 from starling.llm import inner_products as I
@@ -50,6 +51,17 @@ def write_and_read_tokens(documents: DataFrame, tokenizer_file: str | None = Non
     return T.read_token_digests(files)
 
 
+def tokenizer_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; it defaults to the folder ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as a, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as b:
+        models = a.read(), b.read()
+    return A.alignment_report(A.align_tokenizers(_texts(spark, source_dir), *models))
+
+
 def page_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive every page as a WARC record, then read all records back."""
     index = W.write_archives(_texts(spark, source_dir, "pages"))
