@@ -9,7 +9,8 @@ shards where this could still be enough.
 Inside a shard, vectors are rotated onto the axes of a singular value
 decomposition, which gather most of each product in the first few coordinates.
 The product of these, plus the product of what is left of both lengths, bounds
-the whole score, and only pairs that may count are computed in full.
+the whole score. Queries and vectors without any pair that may count are then
+left out, and the rest is computed in full.
 """
 
 from __future__ import annotations
@@ -64,12 +65,19 @@ class InnerProductIndex:
             asks = asks[length[asks] * self.length[start] * (1 + _SLACK) >= least[asks]]
             if not len(asks):
                 break
-            rows = slice(start, start + STEP_ROWS)
-            bound = front[asks] @ self.front[rows].T + np.outer(rest[asks], self.rest[rows])
-            bound += _SLACK * np.outer(length[asks], self.length[rows])
-            ask, row = np.nonzero((bound >= least[asks][:, None]) & (self.ids[rows] != own[asks][:, None]))
-            ask, row = asks[ask], row + start
-            score = np.concatenate([self._products(queries, ask[i : i + 65536], row[i : i + 65536]) for i in range(0, max(1, len(ask)), 65536)])
+            rows = np.arange(start, min(start + STEP_ROWS, len(self.ids)))
+            bound = front[asks] @ self.front[rows].T
+            bound += np.outer(rest[asks], self.rest[rows]) + _SLACK * np.outer(length[asks], self.length[rows])
+            may = bound >= least[asks][:, None]
+            some, rows = asks[may.any(axis=1)], rows[may.any(axis=0)]
+            product = self._products(queries, some, rows, length)
+            hit = (product >= least[some][:, None]) & (self.ids[rows] != own[some][:, None])
+            if hit.sum() > 4 * k * len(some) and len(rows) > k:
+                # Early on nearly everything would count; the best of these vectors alone set a higher limit.
+                limit = np.partition(np.where(hit, product, -np.inf), len(rows) - k, axis=1)[:, len(rows) - k]
+                hit &= product >= limit[:, None]
+            ask, row = np.nonzero(hit)
+            score, ask, row = product[ask, row].astype(np.int64), some[ask], rows[row]
             touched, place = np.unique(ask, return_inverse=True)
             who = np.concatenate([place, np.repeat(np.arange(len(touched)), k)])
             score, row = np.concatenate([score, scores[touched].ravel()]), np.concatenate([row, found[touched].ravel()])
@@ -83,8 +91,10 @@ class InnerProductIndex:
         query, place = np.nonzero(found >= 0)
         return query, self.ids[found[query, place]], scores[query, place]
 
-    def _products(self, queries: np.ndarray, ask: np.ndarray, row: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", queries[ask], self.vectors[row])
+    def _products(self, queries: np.ndarray, asks: np.ndarray, rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whole scores; floating point numbers hold them exactly below 2**53, which no part of a product exceeds."""
+        kind = np.float64 if length[asks].max(initial=0) * self.length[rows].max(initial=0) < 2**52 else np.int64
+        return queries[asks].astype(kind) @ self.vectors[rows].astype(kind).T
 
 
 def whole_numbers(vector: Column, scale: float) -> Column:

@@ -39,7 +39,7 @@ def test_bounds_leave_most_pairs_alone(monkeypatch):
     rng = np.random.default_rng(3)
     data = np.floor(64 * rng.normal(size=(6000, 32)) * np.geomspace(8, 0.1, 32) * rng.gamma(2, size=(6000, 1))).astype(np.int64)
     index, counted, products = InnerProductIndex(np.arange(6000), data), [], InnerProductIndex._products
-    monkeypatch.setattr(InnerProductIndex, "_products", lambda self, q, ask, row: counted.append(len(ask)) or products(self, q, ask, row))
+    monkeypatch.setattr(InnerProductIndex, "_products", lambda self, q, asks, rows, length: counted.append(len(asks) * len(rows)) or products(self, q, asks, rows, length))
     query, vec_id, score = index.search(np.full(100, -1), data[:100], 20, np.full(100, -(2**63)))
     every = data[:100] @ data.T
     want = np.sort(every, axis=1)[:, :-21:-1]
