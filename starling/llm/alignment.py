@@ -28,13 +28,17 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.text import text_blocks
+from starling.llm.text import load_tokenizer, text_blocks
 from starling.session import stage
 
 # The space between two words begins the second one.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = "▁"
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+# Letters of distinct words encoded at once: the tokenizers return an object for every token.
+STEP_LETTERS = 1 << 18
+# Aligned words that a worker remembers from block to block, about 100 MB.
+KNOWN_WORDS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -87,15 +91,24 @@ class Words:
     b: np.ndarray
     good: np.ndarray
 
+    @staticmethod
+    def joined(parts: list[Words]) -> Words:
+        arrays = [np.concatenate([getattr(p, name) for p in parts]) for name in ("counts", "a", "b", "good")]
+        return Words(arrays[0], list(chain.from_iterable(p.groups for p in parts)), *arrays[1:])
+
+    def take(self, index: np.ndarray) -> Words:
+        links = self.counts[:, 3]
+        link = _ranges((np.cumsum(links) - links)[index], links[index])
+        return Words(self.counts[index], [self.groups[i] for i in index.tolist()], self.a[link], self.b[link], self.good[index])
+
 
 class Aligner:
     """Both tokenizers, given as the content of their files."""
 
     def __init__(self, byte_model: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_str(byte_model)
+        self.first = load_tokenizer(byte_model)
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=piece_model)
         letters = byte_letters()
@@ -103,6 +116,9 @@ class Aligner:
         self.a = Vocabulary([bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names])
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.b = Vocabulary([bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)])
+        self.place: dict[str, int] = {}
+        none = np.zeros(0, np.int64)
+        self.known = Words(np.zeros((0, 4), np.int64), [], none, none, none.astype(bool))
         # A piece across a space would tie words together.
         self.by_word = not any(re.search(f"[^{_SPACE}]{_SPACE}", p) for p in pieces)
 
@@ -111,6 +127,17 @@ class Aligner:
 
     def align(self, words: list[str]) -> Words:
         """Align words, each with a space before it; words that a tokenizer does not keep byte by byte have no tokens."""
+        new = [w for w in words if w not in self.place]
+        ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)))
+        cuts = np.flatnonzero(np.diff(ends // STEP_LETTERS, prepend=-1)).tolist()
+        both = Words.joined([self.known, *[self._align(new[i:j]) for i, j in zip(cuts, [*cuts, len(new)][1:], strict=True)]]) if new else self.known
+        place = self.place | dict(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True)) if new else self.place
+        found = both.take(np.fromiter(map(place.__getitem__, words), np.int64, len(words)))
+        if len(place) <= KNOWN_WORDS and ends[-1:].sum() <= 16 * KNOWN_WORDS:
+            self.place, self.known = place, both
+        return found
+
+    def _align(self, words: list[str]) -> Words:
         n = len(words)
         spaced = [" " + w for w in words]
         data = "".join(spaced).encode("utf-8")

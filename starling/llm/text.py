@@ -7,7 +7,8 @@ is 0x80 or more in UTF-8, so words can be found on bytes with one table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,26 @@ def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
         spark.conf.set(BATCH_ROWS_CONF, str(rows))
 
 
+def free_name(wish: str, taken: Sequence[str]) -> str:
+    """A column name like ``wish`` that is not among those taken, in whatever case."""
+    names = {name.lower() for name in taken}
+    while wish.lower() in names:
+        wish += "_"
+    return wish
+
+
+def load_tokenizer(model: str):
+    """The tokenizer that a ``tokenizers`` JSON text describes.
+
+    It keeps to one thread: Spark runs a worker on every core, so threads of
+    their own would only get into each other's way.
+    """
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(model)
+
+
 def _word_bytes() -> np.ndarray:
     table = np.zeros(256, np.uint8)
     for low, high in ((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF)):
