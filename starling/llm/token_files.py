@@ -13,6 +13,7 @@ start, and the length of each plane. So any range of ids can be read alone.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,17 +27,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.llm.storage import create, new_folder, open_file
-from starling.llm.text import text_blocks
+from starling.llm.text import load_tokenizer, text_blocks
 from starling.session import stage
 
 MARK = b"TOKPLANE"
 BLOCK_IDS = 1 << 17
 INDEX = np.dtype([("ids", "<u8"), ("at", "<u8"), ("planes", "<u8", 4)])
 # Words remembered with their ids in one worker. Later words are encoded anew in each block.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 64
 # Words given to the tokenizer at once.
 BATCH_WORDS = 10_000
+# Words of letters only that are encoded as one text.
+LINE_WORDS = 100
 
 
 class Encoder:
@@ -49,13 +52,14 @@ class Encoder:
     """
 
     def __init__(self, model: str, end_id: int, by_word: bool):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.end_id, self.by_word = Tokenizer.from_str(model), end_id, by_word
+        self.tokenizer, self.end_id, self.by_word = load_tokenizer(model), end_id, by_word
         # A piece never holds a space, so a single space can stand for the end of a document.
         self.place = {" ": 0}
         # Added tokens such as an end mark count in their own case only.
         self.exact = [str(t.content).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ending = json.loads(model)["model"].get("end_of_word_suffix")
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        self.closes = np.array([bool(ending) and n.endswith(ending) for n in names], bool)
         self.pool = np.full(1, end_id, np.uint32)
         self.at, self.count = np.zeros(1, np.int64), np.ones(1, np.int64)
 
@@ -103,8 +107,18 @@ class Encoder:
         return added
 
     def _add(self, pieces: list[str]) -> list[str]:
-        for start in range(0, len(pieces), BATCH_WORDS):
-            part = pieces[start : start + BATCH_WORDS]
+        words = [p for p in pieces if p.isalpha()] if self.closes.any() else []
+        for start in range(0, len(words), BATCH_WORDS):
+            # Letters are one word to the tokenizer, and its last id says that the word ends, so words can share a text.
+            lines = [words[i : i + LINE_WORDS] for i in range(start, min(start + BATCH_WORDS, len(words)), LINE_WORDS)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(list(map(" ".join, lines)), add_special_tokens=False)]
+            # A few letters are taken apart when they are normalised. Their line has more ends than words, and is left out.
+            whole = [(line, ids) for line, ids in zip(lines, found, strict=True) if np.count_nonzero(self.closes[ids]) == len(line)]
+            ids = np.array(list(chain.from_iterable(ids for _, ids in whole)), np.uint32)
+            self._keep(list(chain.from_iterable(line for line, _ in whole)), ids, np.diff(np.flatnonzero(self.closes[ids]), prepend=-1))
+        rest = [p for p in pieces if p not in self.place] if words else pieces
+        for start in range(0, len(rest), BATCH_WORDS):
+            part = rest[start : start + BATCH_WORDS]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             self._keep(part, np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64))
         return pieces

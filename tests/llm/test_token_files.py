@@ -47,7 +47,7 @@ def test_round_trip_of_odd_texts(spark):
 
 
 def test_word_by_word_equals_whole_texts():
-    texts = ["ŞİRKETİ.", "ŞİRKETİ, İ.", "तरफ़, तरफ़.", "<|ENDOFTEXT|>", "A<|EndOfText|>. B", "<|endoftext|> End.", "Plain, words.", "straße. ÉTÉ,"]
+    texts = ["ŞİRKETİ.", "ŞİRKETİ, İ.", "तरफ़, तरफ़.", "<|ENDOFTEXT|>", "A<|EndOfText|>. B", "<|endoftext|> End.", "Plain, words.", "straße. ÉTÉ,", "क़लम İzmir ﬁne ǅ ª K Å words", "alpha " * 150 + "beta's O'Neil x1y"]
     with open(MODEL, encoding="utf-8") as f:
         encoder = T.Encoder(f.read(), 1, by_word=True)
     ids, counts = encoder.encode(texts)
