@@ -1,10 +1,11 @@
 """License scan: fixed phrases, and an exact set-similarity join of text blocks with license notices.
 
-A block is one line of a document, or as many consecutive words as the longest
-notice has, whatever line breaks lie between them; so a wrapped notice is found
-like one on a line of its own. A notice matches a block that holds at least
-``containment`` of the notice's distinct words. Only documents that hold that
-many of them anywhere are cut into blocks. The join orders words by
+A block for a notice is as many consecutive words of a document as the notice
+has, whatever line breaks lie between them. So a wrapped notice is found like
+one on a line of its own, and words that merely share a long line are not. A
+notice matches a block that holds at least ``containment`` of the notice's
+distinct words. Only documents that hold that many of them anywhere are cut
+into blocks. The join orders words by
 how many blocks hold them, rarest first, and uses three filters, none of which
 loses a match:
 
@@ -72,43 +73,45 @@ def phrase_pattern(phrases: Sequence[str]) -> str:
 
 def _notice_blocks(rows: DataFrame, notices: Mapping[str, Sequence[str]], containment: float) -> DataFrame:
     """Per document key: the labels of notices that one of its blocks contains, and the best containment."""
-    sets = [(label, notice_words(text)) for label, texts in sorted(notices.items()) for text in texts]
-    known = sorted({w for _, words in sets for w in words})
+    sets = [(label, notice_words(text), len(re.findall(LETTERS, text))) for label, texts in sorted(notices.items()) for text in texts]
+    known = sorted({w for _, words, _ in sets for w in words})
     listed = lambda words: F.array(*map(F.lit, words)).cast("array<string>")
     # A block is kept as the notice words it holds: no other word can add to a match.
     held = lambda words: F.array_intersect(words, listed(known))
-    least = min((math.ceil(containment * len(words)) for _, words in sets), default=1)
 
     def may_match(words: Column) -> Column:
         """Whether enough words of some notice are among the words; the one-element array has them computed once."""
-        enough = [F.size(F.array_intersect(words, listed(w))) >= math.ceil(containment * len(w)) for _, w in sets]
+        enough = [F.size(F.array_intersect(words, listed(w))) >= math.ceil(containment * len(w)) for _, w, _ in sets]
         return reduce(Column.__or__, enough, F.lit(False))
 
     lower = F.translate("_text", UPPER, LOWER)
-    texts = rows.where(F.exists(F.array(held(F.split(lower, BETWEEN))), may_match)).select("_id", "_hash", lower.alias("text"))
-    lines = texts.select("_id", "_hash", F.explode(F.split("text", "\n")).alias("line")).select("_id", "_hash", held(F.split("line", BETWEEN)).alias("words"))
-    # Stretches of twice the width start one width apart, so each window lies whole in one of them.
-    width = max((len(re.findall(LETTERS, text)) for texts_ in notices.values() for text in texts_), default=1)
-    cut = lambda words: F.transform(F.sequence(F.lit(0), F.floor(F.size(words) / width).cast("int")), lambda k: F.slice(words, k * width + 1, 2 * width))
-    stretches = texts.select("_id", "_hash", F.explode(F.flatten(F.transform(F.array(F.split("text", BETWEEN)), cut))).alias("stretch"))
-    stretches = stretches.where(F.exists(F.array(held("stretch")), may_match))
-    windows = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.array_sort(held(F.slice("stretch", i, width))))
-    windows = stretches.select("_id", "_hash", F.explode(F.array_distinct(windows)).alias("words"))
-    blocks = stage(lines.unionByName(windows).where(F.size("words") >= least), "license-blocks")
+    texts = rows.where(F.exists(F.array(held(F.split(lower, BETWEEN))), may_match)).select("_id", "_hash", F.split(lower, BETWEEN).alias("all"))
+    # Stretches of twice the longest notice start one such length apart, so each block lies whole in one of them.
+    widths = {width: min(math.ceil(containment * len(w)) for _, w, n in sets if n == width) for width in sorted({n for _, _, n in sets})}
+    longest = max(widths, default=1)
+    cut = F.transform(F.sequence(F.lit(0), F.floor(F.size("all") / longest).cast("int")), lambda k: F.slice("all", k * longest + 1, 2 * longest))
+    stretches = texts.select("_id", "_hash", F.explode(cut).alias("stretch")).where(F.exists(F.array(held("stretch")), may_match))
+
+    def windows(width: int, least: int) -> Column:
+        found = F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda i: F.array_sort(held(F.slice("stretch", i, width))))
+        return F.transform(F.array_distinct(F.filter(found, lambda w: F.size(w) >= least)), lambda w: F.struct(F.lit(width).alias("width"), w.alias("words")))
+
+    every = F.concat(*[windows(*x) for x in widths.items()]) if widths else F.array().cast("array<struct<width:int,words:array<string>>>")
+    blocks = stage(stretches.select("_id", "_hash", F.explode(every).alias("block")).select("_id", "_hash", "block.*"), "license-blocks")
     # One row per word of the notices, however large the corpus is.
     counts = {r.word: r.n for r in blocks.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     rank = {w: i for i, w in enumerate(sorted(known, key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
-    for number, (label, words) in enumerate(sets):
+    for number, (label, words, width) in enumerate(sets):
         order = sorted(rank[w] for w in words)
         need = math.ceil(containment * len(order))
-        prefixes += [(r, i, number, label, order, need) for i, r in enumerate(order[: len(order) - need + 1])]
+        prefixes += [(r, width, i, number, label, order, need) for i, r in enumerate(order[: len(order) - need + 1])]
     index = rows.sparkSession.createDataFrame(
-        prefixes, "rank int, notice_at int, notice int, label string, notice_ranks array<int>, need int"
+        prefixes, "rank int, width int, notice_at int, notice int, label string, notice_ranks array<int>, need int"
     )
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     ordered = blocks.withColumn("ranks", F.array_sort(F.transform("words", lambda w: ranks[w])))
-    pairs = ordered.select("_id", "_hash", "ranks", F.posexplode("ranks").alias("block_at", "rank")).join(F.broadcast(index), "rank")
+    pairs = ordered.select("_id", "_hash", "width", "ranks", F.posexplode("ranks").alias("block_at", "rank")).join(F.broadcast(index), ["rank", "width"])
     enough = F.least(F.size("ranks") - F.col("block_at"), F.size("notice_ranks") - F.col("notice_at")) + F.least("block_at", "notice_at")
     shared = F.size(F.array_intersect("ranks", "notice_ranks"))
     matches = pairs.where((F.size("ranks") >= F.col("need")) & (enough >= F.col("need"))).where(shared >= F.col("need"))
@@ -133,7 +136,7 @@ def scan_licenses(
     and phrases with notices; distinct, sorted, joined by commas) and ``score``
     (1 if a phrase was found, else the largest containment of a matching
     notice, else 0). A null text is empty. Repeated rows give repeated
-    results. Other columns are not read.
+    results, and an empty table gives none. Other columns are not read.
     """
     rows = documents.select(
         F.col(id_column).alias("_id"), F.coalesce(F.col(text_column), F.lit("")).alias("_text")

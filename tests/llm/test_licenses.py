@@ -22,11 +22,10 @@ def expected(docs, phrases=PHRASES, notices=NOTICES, containment=0.85):
             at = [i for i in range(len(have)) if have[i : i + len(p)] == p]
             places += at
             base |= {label} if at else set()
-        width = max(len(words(t)) for texts in notices.values() for t in texts)
-        windows = [have[i : i + width] for i in range(len(have))]
-        for held in [set(words(line)) for line in (text or "").split("\n")] + list(map(set, windows)):
-            for label, texts in notices.items():
-                for t in texts:
+        for label, texts in notices.items():
+            for t in texts:
+                for i in range(len(have)):
+                    held = set(have[i : i + len(words(t))])
                     share = len(held & set(notice_words(t))) / len(notice_words(t))
                     if share >= containment:
                         more.add(label)
@@ -79,6 +78,14 @@ def test_notices_wrapped_over_lines(spark):
     assert rows(found) == expected(WRAPPED)
 
 
+def test_words_of_a_notice_far_apart_on_one_line_are_no_notice(spark):
+    # Made-up texts: the words of a notice spread over 1,200 words, and the notice itself within such a line.
+    spread = (" word" * 400).join(["released", " under the", " MIT", " license"])
+    docs = [(1, spread), (2, "word " * 600 + "Released under the MIT License" + " word" * 600)]
+    found = scan_licenses(spark.createDataFrame(docs, "doc_id bigint, text string"))
+    assert {r.doc_id: (r.labels, r.score) for r in found.collect()} == {1: ("", 0.0), 2: ("mit", 1.0)}
+
+
 def test_equals_plain_search(spark):
     docs = spark.createDataFrame(DOCS, "doc_id bigint, text string").selectExpr("*", "'x' as labels", "1 as line")
     assert rows(scan_licenses(docs)) == expected(DOCS)
