@@ -15,10 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starling.llm.text import WORD_BYTES, TextBlock, Words, find_words, mix, text_blocks
+from starling.session import stage
 
 WINDOW_WORDS = 10
 # Benchmark text sent to every task at once. A larger benchmark is searched in several passes.
@@ -172,14 +174,19 @@ def find_benchmark_passages(
         F.lit(None).cast(HITS).alias("hits"),
         F.lit(None).cast("array<string>").alias("items"),
     )
+    before = None
     for items in _passes(benchmark, item_column, item_text_column, pass_bytes):
-        found = _search(found, Benchmark(items, window))
+        if before:
+            # What earlier passes found is written out, so that only one part of the benchmark is held at a time.
+            found = stage(found, "benchmark-pass")
+            before.unpersist()
+        before = documents.sparkSession.sparkContext.broadcast(Benchmark(items, window))
+        found = _search(found, before)
     return found.drop("_text")
 
 
-def _search(found: DataFrame, matchers: Benchmark) -> DataFrame:
+def _search(found: DataFrame, shared: Broadcast) -> DataFrame:
     """Add what one pass finds to the ``hits`` and ``items`` of earlier passes."""
-    shared = found.sparkSession.sparkContext.broadcast(matchers)
 
     def run(batches):
         for batch in batches:

@@ -84,17 +84,19 @@ def mix_sources(
     rates = repetition_rates(documents, weights, source_column, size)
     # Hashed before the join, each text is read once and not for every number drawn.
     text = F.xxhash64(text_column) if text_column in documents.columns else F.lit(0).cast("bigint")
-    rated = documents.withColumn("_text_hash", text).join(rates, F.col(source_column).eqNullSafe(F.col("_source")))
+    # The row travels as one value, so that no name of its columns can clash.
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.col(source_column).alias("source"), text.alias("text_hash"))
+    rated = rows.join(rates, F.col("source").eqNullSafe(F.col("_source")))
 
     def part(number: Column) -> Column:
-        drawn = hashed_uniform(seed, F.col(id_column), F.col("_text_hash"), number)
+        drawn = hashed_uniform(seed, F.col("id"), F.col("text_hash"), number)
         return F.size(F.filter("_thresholds", lambda t: t <= drawn))
 
     count = F.aggregate(F.sequence(F.lit(1), F.col("_parts")), F.lit(0), lambda n, k: n + part(k))
     drawn = rated.withColumn("_count", count).where("_count > 0")
     copies = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
     # Rows go to partitions, and to places in them, by a hash that no order of the input shows in.
-    key = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_text_hash"), F.col("_copy"), F.col(source_column))
+    key = F.xxhash64(F.lit(seed + 1), F.col("id"), F.col("text_hash"), F.col("_copy"), F.col("source"))
     shuffled = copies.withColumn("_key", key).repartition("_key").sortWithinPartitions("_key")
     named = [F.col("_copy").alias(copy_column)] if copy_column else []
-    return shuffled.select(*documents.columns, *named)
+    return shuffled.select("row.*", *named)

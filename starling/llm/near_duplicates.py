@@ -155,7 +155,8 @@ def near_duplicate_classes(
     Documents are in one class if a chain of pairs of at least ``similarity``,
     or of equal texts, connects them. A null text is empty; texts without words
     are alike only if they are equal. Rows that share an id are one document. A
-    null id gets a null class. Other columns are not read.
+    null id gets a null class. An empty table gives no rows. Other columns are
+    not read.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = documents.select(F.col(id_column).cast("bigint").alias("id"), text.alias("text"))
@@ -203,21 +204,22 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     Null ids come last, and a hash of all columns decides between equal ids.
     Only texts make rows alike: different texts that share an id all stay.
     """
-    keyed = documents.withColumn("_row", _row_hash(documents))
-    rows = stage(keyed.groupBy("_row").agg(F.first(id_column).alias("_id"), F.count(F.lit(1)).alias("_n")), "row-ids")
-    classes = near_duplicate_classes(keyed.select("_row", text_column), "_row", text_column, similarity).distinct()
+    # A row travels as one value, so that no name of its columns can clash.
+    keyed = documents.select(F.struct("*").alias("row"), _row_hash(documents).alias("_row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    rows = stage(keyed.groupBy("_row").agg(F.first("id").alias("_id"), F.count(F.lit(1)).alias("_n")), "row-ids")
+    classes = near_duplicate_classes(keyed, "_row", "text", similarity).distinct()
     others = classes.where(F.col("class_id") != F.col("_row"))
     members = stage(others.unionByName(others.select(F.col("class_id").alias("_row"), "class_id").distinct()), "class-members")
     order = F.struct(F.col("_id").isNull().alias("none"), F.col("_id").alias("id"), F.col("_row").alias("row"))
     kept = members.join(rows, "_row").groupBy("class_id").agg(F.min(order)["row"].alias("_kept"))
     gone = stage(members.join(kept, "class_id").where("_row <> _kept").select("_row"), "near-duplicates")
-    left = keyed.join(gone, "_row", "left_anti")
+    left = keyed.select("row", "_row").join(gone, "_row", "left_anti")
     repeated = rows.where("_n > 1").select("_row")
     if not repeated.isEmpty():
         # Rows that are equal in all columns can't be told apart by a key, so one of each is taken.
         once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
         left = left.join(repeated, "_row", "left_anti").unionByName(once)
-    return left.select(*documents.columns)
+    return left.select("row.*")
 
 
 def _row_hash(documents: DataFrame) -> Column:

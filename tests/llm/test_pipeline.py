@@ -26,3 +26,15 @@ def test_stages_keep_and_drop_what_they_should(spark, data_dir):
 def test_run_gives_token_digests(spark, data_dir):
     rows = P.run(spark, f"{data_dir}/sf0.001").orderBy("start").collect()
     assert rows and [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
+
+
+def test_stages_take_columns_of_any_name(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    names = ("_key", "_parts", "_row", "row", "document", "items", "hits", "n_words", "quality", "_quality", "score", "label", "group")
+    clashing = docs.selectExpr("*", *[f"'{n}' as `{n}`" for n in names])
+    for name, apply in P.STAGES[:-1]:
+        found = apply(spark, clashing, source)
+        assert found.columns == clashing.columns, name
+        rows = found.collect()
+        assert rows and all(r[n] == n for r in rows for n in names), name
