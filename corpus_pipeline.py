@@ -21,7 +21,7 @@ from starling.llm.jobs import write_and_read_tokens
 from starling.llm.mixing import mix_sources
 from starling.llm.near_duplicates import drop_near_duplicates
 from starling.llm.quality import fit_quality_model, score_quality
-from starling.llm.text import limit_batches
+from starling.llm.text import free_name, limit_batches
 from starling.session import stage
 from starling.sources.tables import read_table
 
@@ -32,8 +32,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     """Documents that score at least :data:`LEAST_QUALITY`."""
     limit_batches(spark)
     model = fit_quality_model(docs, read_table(spark, source_dir, "labels"))
-    scored = score_quality(docs, model, score_column="_quality")
-    return scored.where(F.col("_quality") >= LEAST_QUALITY).select(*docs.columns)
+    score = free_name("quality", docs.columns)
+    return score_quality(docs, model, score_column=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -45,8 +45,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, source_dir: str
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
     limit_batches(spark)
-    found = find_benchmark_passages(docs, read_table(spark, source_dir, "benchmark"), keep=tuple(docs.columns))
-    return found.where(F.size("items") == 0).select(*docs.columns)
+    # A document travels as one value, so that no name of its columns can clash.
+    whole = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    found = find_benchmark_passages(whole, read_table(spark, source_dir, "benchmark"), keep=("document",))
+    return found.where(F.size("items") == 0).select("document.*")
 
 
 def mix_to_equal_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
