@@ -24,10 +24,11 @@ from starling.plans import extracts as X
 from starling.plans import incremental as I
 from starling.plans import reports as R
 from starling.plans import warehouse as W
+from starling.refresh import latest_changes, refresh_reports, report_rows
 from starling.session import at_once, located, modified, output_root, stage
 from starling.sinks.clients import deliver_reports
 from starling.sinks.files import read_written, write_table
-from starling.sinks.versions import commit, latest, new_run, publish, replace
+from starling.sinks.versions import commit, latest, merge_runs, new_run, publish, read_note, read_runs, replace, write_note
 from starling.sources.files import read_extract_texts
 from starling.sources.tables import read_extract_files, read_kv_snapshot, read_raw_sales, table_path
 
@@ -279,6 +280,26 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.customer_identity_groups(_dims(spark, source_dir)["dim_customer"])
 
 
+def store_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.store_sales_rollup(read_raw_sales(spark, source_dir), _dims(spark, source_dir)["dim_store"])
+
+
+def sale_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.sale_amount_percentiles(read_raw_sales(spark, source_dir))
+
+
+def competing_store_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.competing_store_prices(read_raw_sales(spark, source_dir), _dims(spark, source_dir)["dim_store"])
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_history(read_raw_sales(spark, source_dir), _dims(spark, source_dir)["dim_customer"])
+
+
+def seasonal_sales_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.seasonal_sales_index(read_raw_sales(spark, source_dir))
+
+
 # ------------------------------------------------------------------ exports
 
 
@@ -294,24 +315,40 @@ def _export_root(spark, source_dir, target):
     return f"{output_root(spark, source_dir)}/{target}"
 
 
-def _current(spark: SparkSession, source_dir: str, target: str, publish_first) -> str:
-    """The run folder published last for a target; if there is none yet, it is published now."""
+def _current(spark: SparkSession, source_dir: str, target: str, publish_now) -> str:
+    """The run folder published last for a target; it is published anew if there is none or the raw sales have changed since."""
     runs = latest(spark, _export_root(spark, source_dir, target)).runs
-    return runs[-1] if runs else publish_first(spark, source_dir)
+    if runs and read_note(spark, runs[-1]) == _sales_stamp(spark, source_dir):
+        return runs[-1]
+    return publish_now(spark, source_dir)
 
 
-def _publish_rows(spark: SparkSession, source_dir: str, target: str, rows: DataFrame, table: str | None = None, fmt: str = "parquet") -> str:
-    """Publish ``rows``, in a folder for each value of the column ``table`` if one is given, and return the run folder."""
+def _sales_stamp(spark: SparkSession, source_dir: str) -> str:
+    """Time of change and size of the raw sales table."""
+    return str(modified(spark, table_path(source_dir, "pet_sales_raw")))
+
+
+def _publish_rows(
+    spark: SparkSession, source_dir: str, target: str, rows: DataFrame, table: str | None = None, fmt: str = "parquet", by: str | None = None
+) -> str:
+    """Publish ``rows``, in a folder for each value of the column ``table`` if one is given, and return the run folder.
+
+    Rows ordered ``by`` a column let a reader of one value skip all files and row groups that end before it or begin after it.
+    """
+    if by:
+        rows = rows.repartitionByRange(table, by).sortWithinPartitions(table, by)
     root = _export_root(spark, source_dir, target)
     run = new_run(root)
     writer = rows.write.format(fmt)
+    stamp = _sales_stamp(spark, source_dir)
     (writer.partitionBy(table) if table else writer).save(run)
+    write_note(spark, run, stamp)
     replace(spark, root, run)
     return run
 
 
 def _columnar_export(spark: SparkSession, source_dir: str) -> str:
-    return publish(spark, _export_root(spark, source_dir, "columnar"), _filled(spark, source_dir))
+    return publish(spark, _export_root(spark, source_dir, "columnar"), _filled(spark, source_dir), note=_sales_stamp(spark, source_dir))
 
 
 def columnar_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,7 +371,7 @@ def document_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _wide_column_export(spark: SparkSession, source_dir: str) -> str:
-    return _publish_rows(spark, source_dir, "wide_column", E.wide_column_rows(_records(spark, source_dir)), "table_name")
+    return _publish_rows(spark, source_dir, "wide_column", E.wide_column_rows(_records(spark, source_dir)), "table_name", by="id")
 
 
 def _read_wide_column(spark: SparkSession, run: str) -> DataFrame:
@@ -527,13 +564,9 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
     changes nothing, so no fact can be added twice.
     """
     version = latest(spark, root)
-    empty = I.empty_warehouse(spark).tables() | {"loaded_files": spark.createDataFrame([], I.LOADED_FILES_DDL)}
-
-    def stored(name: str) -> DataFrame:
-        return spark.read.schema(empty[name].schema).parquet(*[f"{r}/{name}" for r in version.runs]) if version.runs else empty[name]
-
-    existing = W.Warehouse(**{name: stored(name) for name in empty if name != "loaded_files"})
-    result = I.load_batches(raw, existing, stored("loaded_files"))
+    tables = I.empty_warehouse(spark).tables()
+    existing = W.Warehouse(**{name: read_runs(spark, version, name, table.schema) for name, table in tables.items()})
+    result = I.load_batches(raw, existing, read_runs(spark, version, "loaded_files", I.LOADED_FILES_DDL))
     run = new_run(root)
     tables = result.new_members | {
         "fact_sales": result.new_facts,
@@ -541,10 +574,22 @@ def incremental_load(spark: SparkSession, raw: DataFrame, root: str) -> DataFram
         "failed_files": result.failed_batches,
     }
     at_once(spark, *[lambda name=name, df=df: write_table(df, run, name) for name, df in tables.items()])
-    version = commit(spark, root, (*version.runs, run), version.number)
+    version = merge_runs(spark, root, commit(spark, root, (*version.runs, run), version.number), tables)
     return spark.read.parquet(*[f"{r}/fact_sales" for r in version.runs])
 
 
 def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the raw sales file by file into the incremental warehouse; the final facts with src_file."""
     return incremental_load(spark, read_raw_sales(spark, source_dir), _export_root(spark, source_dir, "incremental"))
+
+
+def incremental_report_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the raw sales file by file, keeping the six reports current from each file's sales; the reports after the last one."""
+    return report_rows(spark, refresh_reports(spark, read_raw_sales(spark, source_dir), _export_root(spark, source_dir, "refreshed")))
+
+
+def report_version_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the last file that loaded changed in the six reports."""
+    root = _export_root(spark, source_dir, "refreshed")
+    refresh_reports(spark, read_raw_sales(spark, source_dir), root)
+    return latest_changes(spark, root)

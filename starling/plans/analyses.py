@@ -8,14 +8,16 @@ a kept row is itself kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling.functions.columns import money_avg, money_sum, trim_strings
-from starling.model import CUSTOMER, PRODUCT, RAW_NAMES, SELLER
+from starling.model import CUSTOMER, PRODUCT, RAW_NAMES, SELLER, STORE, DimensionSpec
+from starling.operators.asof import last_seen_elsewhere
 from starling.operators.components import connected_components
-from starling.operators.lookup import attach_group_totals
+from starling.operators.lookup import attach_group_totals, attach_key
 from starling.operators.ordering import SortKey, asc, count_below, dense_rank_within, top_rows
+from starling.operators.quantiles import exact_quantiles
 from starling.plans import reports as R
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -269,3 +271,74 @@ def customer_identity_groups(dim_customer: DataFrame) -> DataFrame:
     )
     sizes = named.groupBy("person_key").agg(F.count(F.lit(1)).alias("member_count"))
     return attach_group_totals(named, sizes, ["person_key"]).select("customer_key", "person_key", "member_count")
+
+
+def _with_member(raw: DataFrame, dimension: DataFrame, spec: DimensionSpec, *columns: str) -> DataFrame:
+    """Columns of raw sales with the key of their member; text is trimmed for the lookup only."""
+    kinds = dict(raw.dtypes)
+    sources = [(F.trim(c) if kinds[c] == "string" else F.col(c)).alias(f"_{c}") for c in spec.sources]
+    keyed = attach_key(raw.select(*columns, *sources), dimension, spec.key, [(f"_{src}", dst) for src, dst in spec.pairs])
+    return keyed.select(*columns, spec.key)
+
+
+def store_sales_rollup(raw: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Totals by store, city, country and over all sales in one table; ``level`` tells a total from a null value.
+
+    Sales are summed per store first, so the levels are built from one row per store.
+    """
+    sums = _with_member(raw, dim_store, STORE, "sale_total_price", "sale_quantity").groupBy(STORE.key).agg(
+        F.sum("sale_total_price").alias("_revenue"), F.sum("sale_quantity").alias("_quantity"), F.count(F.lit(1)).alias("_rows")
+    )
+    stores = attach_group_totals(sums, dim_store.select(STORE.key, "store_country", "store_city"), [STORE.key])
+    country, city, key = F.col("store_country"), F.col("store_city"), F.col(STORE.key)
+    levels = {0: "store", 1: "city", 3: "country", 7: "all"}
+    named = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair])
+    totals = stores.groupingSets([[country, city, key], [country, city], [country], []], country, city, key).agg(
+        named[F.grouping_id().cast("int")].alias("level"),
+        F.round(F.sum("_revenue"), 2).cast("decimal(23,2)").alias("total_revenue"),
+        F.sum("_quantity").alias("total_quantity_sold"),
+        F.sum("_rows").alias("orders_count"),
+    )
+    return totals.select("level", "store_country", "store_city", STORE.key, "total_revenue", "total_quantity_sold", "orders_count")
+
+
+def sale_amount_percentiles(raw: DataFrame) -> DataFrame:
+    """Exact percentiles of the amounts charged in each product category."""
+    names = {0: "min_amount", 25: "p25", 50: "median", 75: "p75", 90: "p90", 99: "p99", 100: "max_amount"}
+    cents = (F.col("sale_total_price") * 100).cast("bigint")
+    amounts = raw.select(F.trim("product_category").alias("product_category"), cents.alias("cents"))
+    found = exact_quantiles(amounts, "product_category", "cents", list(names))
+    values = [(F.col("found")[i] / F.lit(100).cast("decimal(3,0)")).cast("decimal(12,2)").alias(name) for i, name in enumerate(names.values())]
+    return found.select("product_category", F.col("count").alias("amounts_count"), *values)
+
+
+def competing_store_prices(raw: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Each dated sale with the lowest price of its product on the last earlier day that another store sold it."""
+    columns = ("src_file", "id", "sale_product_id", "sale_date", "product_price")
+    sales = _with_member(raw.where(F.col("sale_date").isNotNull()), dim_store, STORE, *columns)
+    seen = last_seen_elsewhere(sales, "sale_product_id", STORE.key, "sale_date", "product_price", ("other_price_date", "other_price"))
+    gap = (F.col("product_price") - F.col("other_price")).cast("decimal(11,2)").alias("price_gap")
+    return seen.select("src_file", "id", "sale_product_id", STORE.key, "sale_date", "product_price", "other_price_date", "other_price", gap)
+
+
+def customer_history(raw: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Which member stood for each customer id from when to when.
+
+    Sales are reduced to one row per id and day, so an id's window has no more rows than the calendar has days.
+    """
+    bought = raw.where(F.col("sale_customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    keyed = _with_member(bought, dim_customer, CUSTOMER, "sale_customer_id", "sale_date")
+    days = keyed.groupBy(F.col("sale_customer_id").alias("customer_id"), F.col("sale_date").alias("valid_from")).agg(F.max(CUSTOMER.key).alias(CUSTOMER.key))
+    order = Window.partitionBy("customer_id").orderBy("valid_from")
+    starts = days.withColumn("_before", F.lag(CUSTOMER.key).over(order)).where(~F.col(CUSTOMER.key).eqNullSafe(F.col("_before")))
+    return starts.select("customer_id", CUSTOMER.key, "valid_from", F.date_sub(F.lead("valid_from").over(order), 1).alias("valid_to"))
+
+
+def seasonal_sales_index(raw: DataFrame) -> DataFrame:
+    """How a category's revenue in each calendar month compares with its average month."""
+    sold = raw.where(F.col("sale_date").isNotNull() & F.col("sale_total_price").isNotNull())
+    months = sold.groupBy(F.trim("product_category").alias("product_category"), F.year("sale_date").alias("_year"), F.month("sale_date").alias("month"))
+    means = months.agg(F.sum("sale_total_price").cast("double").alias("_revenue")).groupBy("product_category", "month")
+    means = means.agg(F.count(F.lit(1)).alias("years_observed"), F.avg("_revenue").alias("average_revenue"))
+    typical = F.nullif(F.avg("average_revenue").over(Window.partitionBy("product_category")), F.lit(0.0))
+    return means.withColumn("seasonal_index", F.col("average_revenue") / typical)

@@ -66,9 +66,11 @@ def stage(df, label: str = "stage"):
 
     This cuts the lineage in a single job (a reliable checkpoint computes its
     plan twice) and every later read sees exactly the same rows, even after
-    an executor is lost.
+    an executor is lost. The files go when the application ends.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/starling-stage/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(place)
     return spark.read.parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -125,6 +125,22 @@ def store_daily_totals(rows: DataFrame, lateness: str = "14 days") -> DataFrame:
     return totals.drop("window")
 
 
+def closed_day_rows(rows: DataFrame, step: str, lateness_days: int = 14) -> DataFrame:
+    """The rows that count for a closed day of :func:`store_daily_totals`, found without a stream.
+
+    ``step`` numbers the batches in which rows arrive. A day is closed once a
+    sale more than ``lateness_days`` after its end has been seen, and rows count
+    if they arrive before that. There is one row per batch in the window.
+    """
+    dated = rows.where(F.col("sale_date").isNotNull())
+    newest = dated.groupBy(F.col(step).alias("_batch")).agg(F.max("sale_date").alias("_newest"))
+    earlier = Window.orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    limits = newest.select("_batch", F.max("_newest").over(earlier).alias("_seen"), F.max("_newest").over(Window.partitionBy()).alias("_last"))
+    closes = F.date_add("sale_date", lateness_days + 1)
+    counted = dated.join(limits, F.col(step) == F.col("_batch")).where((closes <= F.col("_last")) & (F.col("_seen").isNull() | (closes > F.col("_seen"))))
+    return counted.select(*rows.columns)
+
+
 def start_store_daily_sales(
     rows: DataFrame, results_path: str, checkpoint_path: str, lateness: str = "14 days", available_now: bool = True
 ) -> StreamingQuery:

@@ -3,6 +3,7 @@
 import pytest
 
 from starling import jobs
+from starling.plans import analyses_sql as AS
 from starling.plans import exports_sql as ES
 from starling.plans import extracts_sql as XS
 from starling.plans import reports_sql as RS
@@ -46,6 +47,11 @@ CASES = {
     "most_reviewed_products": (jobs.most_reviewed_products, RS.MOST_REVIEWED_PRODUCTS_SQL),
     "report_revenue_reconciliation": (jobs.report_revenue_reconciliation, RS.REPORT_REVENUE_RECONCILIATION_SQL),
     "conflicting_business_ids": (jobs.conflicting_business_ids, RS.CONFLICTING_BUSINESS_IDS_SQL),
+    "store_sales_rollup": (jobs.store_sales_rollup, AS.STORE_SALES_ROLLUP_SQL),
+    "sale_amount_percentiles": (jobs.sale_amount_percentiles, AS.SALE_AMOUNT_PERCENTILES_SQL),
+    "competing_store_prices": (jobs.competing_store_prices, AS.COMPETING_STORE_PRICES_SQL),
+    "customer_history": (jobs.customer_history, AS.CUSTOMER_HISTORY_SQL),
+    "seasonal_sales_index": (jobs.seasonal_sales_index, AS.SEASONAL_SALES_INDEX_SQL),
     "extract_file_profile": (jobs.extract_file_profile, XS.EXTRACT_FILE_PROFILE_SQL),
     "columnar_report_export": (jobs.columnar_report_export, ES.COLUMNAR_REPORT_EXPORT_SQL),
     "export_row_audit": (jobs.export_row_audit, ES.EXPORT_ROW_AUDIT_SQL),
@@ -72,6 +78,11 @@ def test_odd_tables_dimensions_and_profile(spark, data_dir):
         (jobs.dim_date, WS.DIM_DATE_SQL),
         (jobs.unresolved_key_check, WS.UNRESOLVED_KEY_CHECK_SQL),
         (jobs.extract_file_profile, XS.EXTRACT_FILE_PROFILE_SQL),
+        (jobs.store_sales_rollup, AS.STORE_SALES_ROLLUP_SQL),
+        (jobs.sale_amount_percentiles, AS.SALE_AMOUNT_PERCENTILES_SQL),
+        (jobs.competing_store_prices, AS.COMPETING_STORE_PRICES_SQL),
+        (jobs.customer_history, AS.CUSTOMER_HISTORY_SQL),
+        (jobs.seasonal_sales_index, AS.SEASONAL_SALES_INDEX_SQL),
     ):
         assert_same(fn(spark, odd), con, sql)
 
