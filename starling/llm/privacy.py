@@ -2,12 +2,17 @@
 
 Emails, IP addresses, card and phone numbers are found by their form. A reader
 may still recognise a person by words that hardly occur without them. So the
-corpus itself tells how much a word reveals about each value found: the
-pointwise mutual information of word and value, as a share of the information
-that the value itself carries. The share is 1 if the word occurs only where
-the value does, and near 0 for everyday words. In documents that hold the
-value, words above one threshold are to be removed, those above a lower one to
-be replaced by something more general.
+corpus itself tells how much a word reveals about each value found: the bits of
+information that someone who has read the word still lacks to know the value.
+None are missing if the word occurs only where the value does, and many for
+everyday words. In documents that hold the value, words that leave fewer bits
+than one threshold are to be removed, those that leave fewer than a higher one
+to be replaced by something more general. Documents that hold neither the word
+nor the value change nothing, so marks stay as they are while a corpus grows.
+
+A value that much of the corpus holds can be guessed without any word. So a
+word only counts if it brings most of the information that the value carries:
+their pointwise mutual information, as a share of the value's own information.
 
 Most values stand in one text only, where chance alone brings rare words
 together with them. So how often a word comes with the value is estimated with
@@ -30,7 +35,10 @@ from starling.llm.text import find_words, text_blocks
 from starling.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "removed", "general")
-REMOVE, GENERALISE = 0.95, 0.85
+# Bits that a word may leave open at most: the value is then right in four of five and in two of five cases.
+REMOVE, GENERALISE = 0.33, 1.33
+# Share of a value's information that a word must bring at least.
+LEAST_SHARE = 0.5
 # Texts with a word, added to those counted, that hold a value no more often than any text does.
 PRIOR_TEXTS = 1.0
 
@@ -196,7 +204,8 @@ def _revealing(found: DataFrame, texts: DataFrame, remove: float, generalise: fl
     seen = F.col("evidence") * F.col("documents") / F.col("with_both")
     likely = (F.col("evidence") + prior_texts * chance) / (seen + prior_texts)
     share = F.when(chance < 1, 1 - F.log(likely) / F.log(chance))
-    kind = F.when(share >= remove, KINDS.index("removed")).when(share >= generalise, KINDS.index("general"))
+    missing = F.when(share >= LEAST_SHARE, -F.log2(likely))
+    kind = F.when(missing <= remove, KINDS.index("removed")).when(missing <= generalise, KINDS.index("general"))
     telling = both.select("texts", "word", kind.alias("kind")).where("kind is not null")
     return held.join(telling, "texts").groupBy("code").agg(F.collect_set(F.struct("word", "kind")).alias("revealed"))
 
@@ -214,8 +223,8 @@ def find_personal_data(
     Kinds are places in :data:`KINDS`. Spans of the last two kinds are words
     that reveal a value of the same document; they never touch a value's own
     span. ``prior_texts`` is the weight of chance against the texts counted.
-    A null text is empty, repeated rows give repeated results, and other
-    columns are not read.
+    A null text is empty, repeated rows give repeated results, an empty table
+    gives none, and other columns are not read.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = documents.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(text).alias("code"))

@@ -49,8 +49,10 @@ def test_long_runs_take_linear_time():
 def revealed(with_both, documents, with_value, n):
     """The kind of a word by its counts, with one more text that holds the value by chance."""
     chance = with_value / n
-    share = 1 - math.log((with_both + chance) / (documents + 1)) / math.log(chance)
-    return P.KINDS.index("removed") if share >= P.REMOVE else P.KINDS.index("general") if share >= P.GENERALISE else None
+    likely = (with_both + chance) / (documents + 1)
+    if 1 - math.log(likely) / math.log(chance) < P.LEAST_SHARE:
+        return None
+    return P.KINDS.index("removed") if likely >= 2**-P.REMOVE else P.KINDS.index("general") if likely >= 2**-P.GENERALISE else None
 
 
 def test_values_of_a_single_text_are_judged(spark):
@@ -64,6 +66,19 @@ def test_values_of_a_single_text_are_judged(spark):
         assert words == [(P.KINDS.index("general"), "Copyname" if doc_id >= 1000 else f"Name{doc_id}")]
 
 
+def test_marks_stay_while_the_corpus_grows(spark):
+    docs = [(i, f"the house by the river pair{i // 2} crowd{i // 6} own{i} p{i}@mail.example") for i in range(60)]
+    docs += [(100 + i, "Zoe Zimmer lives here zoe@mail.example " + "and so on " * i) for i in range(6)]
+    more = [(1000 + i, f"unrelated text number{i} of the house by the river") for i in range(20_000)]
+    marks = []
+    for rows in (docs, docs + more):
+        found = P.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id < 1000").collect()
+        marks.append({r.doc_id: [(s.kind, dict(docs)[r.doc_id][s.start : s.end]) for s in r.spans if s.kind >= 4] for r in found})
+    assert marks[0] == marks[1]
+    assert marks[0][7] == [(P.KINDS.index("general"), "own7")]
+    assert [w for k, w in marks[0][100] if k == P.KINDS.index("removed")] == ["Zoe", "Zimmer", "lives", "here"]
+
+
 def test_report_and_revealing_words(spark):
     rng = random.Random(4)
     common = [f"w{i}" for i in range(300)]
