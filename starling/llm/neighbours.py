@@ -144,7 +144,7 @@ def nearest_neighbours(
     query with fewer candidates gets them all. Rows with the query's id are no
     candidates; other repeated rows count each. Rows without an id and vectors
     that are not :func:`usable` take no part, and vectors of different lengths
-    are never compared. Other columns are not read.
+    are never compared. An empty table gives no rows. Other columns are not read.
     """
     chosen = vectors.where(usable(vector_column) & F.col(id_column).isNotNull())
     rows = chosen.select(

@@ -311,7 +311,7 @@ def find_repeats(documents: DataFrame, id_column: str = "doc_id", text_column: s
     one. ``kept_sha256`` is the digest of all other bytes. Texts are read as
     UTF-8; a null text is empty. A null id is the smallest. Rows that share an
     id are ordered by a hash of their texts, and equal rows are one document.
-    Other columns are not read.
+    An empty table gives no rows. Other columns are not read.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     if rows.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or id is null").isEmpty():

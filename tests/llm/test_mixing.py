@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from starling.llm.mixing import mix_sources
+from starling.llm.mixing import hashed_uniform, mix_sources
 
 
 def corpus(spark, n=20_000):
@@ -69,3 +69,19 @@ def test_edges(spark):
     assert set(counts) == set(map(tuple, docs.collect())) and counts[(1, None, None)] % 2 == 0
     assert mix_sources(docs.limit(0)).count() == 0
     assert mix_sources(docs, {}).count() == 0 and mix_sources(docs, {"b": 1}).count() == 0
+
+
+def test_every_count_inverts_the_distribution(spark):
+    docs = spark.createDataFrame([(i if i % 11 else None, f"text {i} " * (1 + 5000 * (i == 7)), "ab"[i % 3 == 0]) for i in range(600)], "doc_id bigint, text string, source string")
+    drawn = docs.withColumn("u", hashed_uniform(17, F.col("doc_id"), F.xxhash64("text"), F.lit(1))).collect()
+    sizes = Counter(r.source for r in drawn)
+    want = Counter()
+    for r in drawn:
+        rate = {"a": 0.25, "b": 0.75}[r.source] * 600 / sizes[r.source]
+        count, below = 0, math.exp(-rate)
+        while r.u >= below:
+            count += 1
+            below += math.exp(-rate) * rate**count / math.factorial(count)
+        want[r.text] = count
+    found = Counter(r.text for r in mix_sources(docs, {"a": 1, "b": 3}).collect())
+    assert found == +want

@@ -4,9 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starling.llm import repeats as R
 from starling.llm.repeats import find_repeats, refine, repeat_report
+from starling.llm.text import text_blocks
 
 
 def expected(rows, length):
@@ -83,3 +86,15 @@ def test_refined_ranks_follow_the_order_of_strings():
         strings = [data[i : i + length].tobytes() for i in range(len(data))]
         want = {s: i for i, s in reversed(list(enumerate(sorted(strings))))}
         assert refine(data, length).tolist() == [want[s] for s in strings]
+
+
+def test_anchors_of_very_long_texts_do_not_depend_on_the_steps_taken(monkeypatch):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("ab \n") for _ in range(n)) for n in (7000, 99, 130, 0, 5000)]
+    anchors = []
+    for bits in (24, 11):
+        monkeypatch.setattr(R, "_PLACE_BITS", bits)
+        (block,) = text_blocks(pa.array(texts), 1 << 30)
+        runs = R.anchor_runs(block)
+        anchors.append({s + i: int(a) for s, n, a in zip(runs.start, runs.count, runs.anchor) for i in range(n)})
+    assert anchors[0] == anchors[1] and len(anchors[0]) == 6901 + 31 + 4901
