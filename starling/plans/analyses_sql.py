@@ -49,7 +49,7 @@ COMPETING_STORE_PRICES_SQL = (
     f"{_PLACED}, asked AS (SELECT DISTINCT sale_product_id, store_key, sale_date FROM placed WHERE sale_date IS NOT NULL), "
     "seen AS (SELECT a.sale_product_id, a.store_key, a.sale_date, o.sale_date AS other_price_date, min(o.product_price) AS other_price "
     "FROM asked a JOIN placed o ON o.sale_product_id = a.sale_product_id AND o.store_key <> a.store_key AND o.sale_date < a.sale_date "
-    "AND o.product_price IS NOT NULL GROUP BY ALL "
+    "AND o.product_price IS NOT NULL GROUP BY a.sale_product_id, a.store_key, a.sale_date, o.sale_date "
     "QUALIFY o.sale_date = max(o.sale_date) OVER (PARTITION BY a.sale_product_id, a.store_key, a.sale_date)) "
     "SELECT p.src_file, p.id, p.sale_product_id, p.store_key, p.sale_date, p.product_price, s.other_price_date, s.other_price, "
     "CAST(p.product_price - s.other_price AS DECIMAL(11,2)) AS price_gap FROM placed p LEFT JOIN seen s "
