@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.functions.columns import money_avg, money_sum, trim_strings
+from starling.functions.columns import money_avg, money_sum, trim_strings, tuple_id
 from starling.model import CUSTOMER, PRODUCT, RAW_NAMES, SELLER, STORE, DimensionSpec
 from starling.operators.asof import last_seen_elsewhere
 from starling.operators.components import connected_components
-from starling.operators.lookup import attach_group_totals, attach_key
+from starling.operators.lookup import attach_group_totals
 from starling.operators.ordering import SortKey, asc, count_below, dense_rank_within, top_rows
 from starling.operators.quantiles import exact_quantiles
 from starling.plans import reports as R
+from starling.plans.warehouse import attach_member, member_id
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -276,9 +277,8 @@ def customer_identity_groups(dim_customer: DataFrame) -> DataFrame:
 def _with_member(raw: DataFrame, dimension: DataFrame, spec: DimensionSpec, *columns: str) -> DataFrame:
     """Columns of raw sales with the key of their member; text is trimmed for the lookup only."""
     kinds = dict(raw.dtypes)
-    sources = [(F.trim(c) if kinds[c] == "string" else F.col(c)).alias(f"_{c}") for c in spec.sources]
-    keyed = attach_key(raw.select(*columns, *sources), dimension, spec.key, [(f"_{src}", dst) for src, dst in spec.pairs])
-    return keyed.select(*columns, spec.key)
+    member = tuple_id([F.trim(c) if kinds[c] == "string" else F.col(c) for c in spec.sources])
+    return attach_member(raw.select(*columns, member.alias(member_id(spec))), dimension, spec)
 
 
 def store_sales_rollup(raw: DataFrame, dim_store: DataFrame) -> DataFrame:

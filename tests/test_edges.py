@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from starling.functions.columns import fill_defaults
+from starling.functions.columns import fill_defaults, tuple_id
 from starling.plans import analyses as A
 from starling.plans import reports as R
 from starling.plans import warehouse as W
@@ -73,3 +73,9 @@ def test_top_k_breaks_ties_by_key(spark):
     w = W.build_warehouse(raw_frame(spark, golden_rows()))
     top = A.top_products(R.product_measures(W.sales_mart(w)), 2).collect()
     assert [(r.position, r.product_key, r.sales_rank) for r in top] == [(1, 3, 1), (2, 1, 2)]
+
+
+def test_tuple_ids_tell_nulls_blanks_and_places_apart(spark):
+    values = [("a", None), (None, "a"), ("", "a"), ("a", ""), (None, None), ("", ""), ("a", "a"), ("aa", ""), ("", "aa")]
+    found = spark.createDataFrame(values + values, "x string, y string").select(tuple_id(["x", "y"]).alias("id"))
+    assert found.distinct().count() == len(values)
