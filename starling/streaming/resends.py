@@ -8,12 +8,13 @@ one short column of the table to find its resends, however old they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starling.functions.columns import json_payload
+from starling.functions.columns import json_payload, tuple_id
 from starling.model import RAW_NAMES, raw_ddl
+from starling.session import stage
 
 LINE = "line_digest"
 
@@ -27,15 +28,19 @@ def drop_resends(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """Lines of ``rows`` that are neither among the digests ``kept`` nor in an earlier file of ``rows``.
 
     Only digests are grouped and compared, after the repeats of each file have
-    been collapsed, so a line that a third of all rows repeat stays cheap.
+    been collapsed, so a line that a third of all rows repeat stays cheap. What
+    is to be dropped is written out as short ids first. So Spark knows how few
+    they are, and leaves the lines where they are instead of moving them to a join.
     """
     marked = rows.withColumn(LINE, line_digest(rows))
+    place = F.struct("loaded_at", "src_file")
     files = marked.groupBy(LINE, "loaded_at", "src_file").agg(F.count(F.lit(1)).alias("_n"))
-    first = files.groupBy(LINE).agg(F.min(F.struct("loaded_at", "src_file")).alias("_first"))
-    new = first.join(kept.select(LINE).distinct(), LINE, "left_anti")
-    new = new.select(F.col(LINE).alias("_line"), "_first.loaded_at", "_first.src_file")
-    same = (marked[LINE] == new["_line"]) & marked["loaded_at"].eqNullSafe(new["loaded_at"]) & marked["src_file"].eqNullSafe(new["src_file"])
-    return marked.join(new, same, "left_semi")
+    files = files.select(LINE, "loaded_at", "src_file", (place != F.min(place).over(Window.partitionBy(LINE))).alias("_later"))
+    stored = kept.select(LINE).distinct().withColumn("_stored", F.lit(True))
+    resent = files.join(stored, LINE, "left").where(F.col("_later") | F.col("_stored").isNotNull())
+    held = tuple_id([LINE, "loaded_at", "src_file"])
+    resent = stage(resent.select(held.alias("_resent")), "resends")
+    return marked.join(resent, held == F.col("_resent"), "left_anti")
 
 
 def start_sales_without_resends(rows: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:

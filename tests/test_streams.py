@@ -98,3 +98,18 @@ def test_rows_of_closed_days_without_a_stream(spark, scratch_dir):
     counted = S.closed_day_rows(dealt, "id")
     assert counted.columns == dealt.columns
     assert counted.count() == found.agg(F.sum("sales_count")).first()[0]
+
+
+def test_lines_stay_in_place_while_resends_are_dropped(spark, scratch_dir):
+    day = dt.date(2022, 1, 1)
+    rows = raw_frame(spark, file_of(1, sale(day, "N", 1), sale(day, "N", 2)) + file_of(2, sale(day, "N", 1), sale(day, "N", 3)))
+    rows.write.parquet(f"{scratch_dir}/sales")
+    once = R.drop_resends(spark.read.parquet(f"{scratch_dir}/sales"), R._stored(spark, f"{scratch_dir}/nothing"))
+    assert once.count() == 3
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        plan = once.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
