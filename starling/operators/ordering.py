@@ -10,8 +10,9 @@ with the work spread over range partitions:
    Parquet in the session's checkpoint folder, so the sampled range bounds
    are used exactly once and every later read sees the same numbers;
 3. count the rows of each partition from the staged table;
-4. add the count of all rows in earlier partitions, from a table with one row
-   per partition (bounded by the partition count, so it is broadcast).
+4. add the count of all rows in earlier partitions, a list with one number per
+   partition. The result is then a plain read of the staged files, so Spark
+   knows its size and broadcasts a small numbered table in joins.
 
 Every input takes this path, whatever its size; adaptive execution merges the
 range partitions of a small one.
@@ -26,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -83,13 +85,11 @@ def number_rows(
         F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1).alias("_nr_pos"),
     )
     staged = stage(located, "numbered")
-    counts = staged.groupBy("_nr_part").agg(F.count(F.lit(1)).alias("_nr_n"))
-    before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_nr_part", F.coalesce(F.sum("_nr_n").over(before), F.lit(0)).alias("_nr_before"))
-    numbered = staged.join(F.broadcast(offsets), "_nr_part").withColumn(
-        name, (base + F.col("_nr_before") + F.col("_nr_pos") + F.lit(1)).cast("bigint")
-    )
-    return numbered.select(*df.columns, name)
+    counts = dict(staged.groupBy("_nr_part").count().collect())
+    before = accumulate((counts.get(part, 0) for part in range(max(counts, default=0))), initial=0)
+    offsets = F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")
+    number = base + F.get(offsets, F.col("_nr_part")) + F.col("_nr_pos") + F.lit(1)
+    return staged.select(*df.columns, number.cast("bigint").alias(name))
 
 
 def dense_ranks(df: DataFrame, orders: Mapping[str, Sequence[SortKey]]) -> DataFrame:

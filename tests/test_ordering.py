@@ -74,3 +74,11 @@ def test_distributed_path_on_many_partitions(spark):
     numbered = number_rows(df, [asc("id")], "k")
     assert numbered.count() == 20000
     assert numbered.where(F.col("k") != F.col("id") + 1).count() == 0
+
+
+def test_numbered_rows_are_read_without_a_join(spark):
+    numbered = number_rows(spark.range(0, 1000, numPartitions=8), [asc("id")], "k")
+    plan = numbered._jdf.queryExecution().optimizedPlan()
+    assert "Join" not in plan.toString()
+    # Spark takes a join's size for the product of its sides, and then doesn't broadcast even a small dimension.
+    assert int(str(plan.stats().sizeInBytes())) < 100_000
